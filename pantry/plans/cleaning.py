@@ -7,11 +7,33 @@ from pyspark.sql import functions as F
 
 from pantry.functions import clean_text, decode_html_entities, duration_minutes, published_date
 from pantry.operators import cleaning, difficulty, validation
+from pantry.plans.reference_sql import date_sql, label_sql, minutes_sql
 from pantry.schema import CLEANED_FIELDS, TEXT_FIELDS
 from pantry.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2022, 1, 1)
 
+DURATION_MINUTES_SQL = f"""
+SELECT record_id, cookTime, prepTime, cookTime + prepTime AS totalCookTime FROM (
+  SELECT DISTINCT record_id, {minutes_sql('cookTime')} AS cookTime,
+         {minutes_sql('prepTime')} AS prepTime FROM recipe_feed) d
+"""
+
+PUBLISHED_DATE_SQL = f"""
+SELECT DISTINCT record_id, {date_sql('datePublished')} AS datePublished FROM recipe_feed
+"""
+
+CORRUPT_RECORDS_SQL = "SELECT record_id, source_file, line_no, arrived_at FROM recipe_feed WHERE " + (
+    " AND ".join(f"coalesce({c}, '') = ''" for c in (
+        "cookTime", "datePublished", "description", "image", "ingredients",
+        "name", "prepTime", "recipeYield", "url"))
+)
+
+DIFFICULTY_LABEL_SQL = f"""
+SELECT record_id, totalCookTime, {label_sql('totalCookTime')} AS difficulty
+FROM ({DURATION_MINUTES_SQL}) m
+"""
+
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recipe_feed")

@@ -6,12 +6,25 @@ from pyspark.sql import types as T
 
 from pantry.operators import difficulty, terms
 from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed
+from pantry.plans.reference_sql import TIMED_FEED_SQL, half_up_sql, label_sql
 from pantry.sources import recipe_tables
 from pantry.sources.storage import new_work_dir
 from pantry.sources.tables import read_table
 
 RECORD_ID = T.StructField("record_id", T.LongType(), True)
 
+MEAN_TIMES_BY_DIFFICULTY_SQL = f"""
+SELECT {label_sql('total')} AS difficulty, count(*) AS recipes,
+       {half_up_sql('avg(prep)', 2)} AS mean_prep_minutes,
+       {half_up_sql('avg(cook)', 2)} AS mean_cook_minutes
+FROM ({TIMED_FEED_SQL}) t WHERE total <> 0 GROUP BY 1
+"""
+
+TOTAL_TIME_HISTOGRAM_SQL = f"""
+SELECT CAST(floor(total / 15.0) * 15.0 AS DOUBLE) AS bucket_start, count(*) AS recipes
+FROM ({TIMED_FEED_SQL}) t GROUP BY 1
+"""
+
 
 def report_from_validated_table(
     spark: SparkSession, validated_path: str, csv_path: str, term: str = "beef"
@@ -40,6 +53,30 @@ def difficulty_report(spark: SparkSession, data_dir: str, term: str = "beef") ->
     return report_from_validated_table(spark, validated, f"{work}/report.csv", term)
 
 
+RELOAD_CUT = "2020-07-01"
+
+
+def validated_table_reload(
+    spark: SparkSession, data_dir: str, run_dates=("2020-07-01", "2022-01-01")
+) -> DataFrame:
+    """Append the cleaned feed to a validated table in two runs, read it back.
+
+    Rows that arrived before the first run date are written under that run
+    date, the rest under 2022-01-01.  The table is then read with its declared
+    schema, keeping only ``run_dates``; only those partitions are listed.
+    """
+    path = f"{new_work_dir(spark, 'validated-reload')}/validated"
+    raw = cleaned_feed(spark, data_dir).drop("executionDate")
+    early = F.col("arrived_at") < F.lit(RELOAD_CUT).cast("timestamp_ntz")
+    for batch_id, (rows, run_date) in enumerate(
+        [(raw.where(early), "2020-07-01"), (raw.where(~early), "2022-01-01")]
+    ):
+        stamped = rows.withColumn("executionDate", F.lit(run_date).cast("date"))
+        recipe_tables.write_recipe_rows(stamped, path, batch_id, extra_fields=[RECORD_ID])
+    table = recipe_tables.read_recipe_table(spark, path, run_dates, extra_fields=[RECORD_ID])
+    return table.select("record_id", "executionDate", "totalCookTime", "ingredients")
+
+
 def difficulty_report_by_month(spark: SparkSession, data_dir: str, term: str = "beef") -> DataFrame:
     """The report per calendar month of arrival."""
     rows = cleaned_feed(spark, data_dir)
