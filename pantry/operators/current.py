@@ -14,11 +14,10 @@ from pantry.operators.versions import keyed
 STATE_FIELDS = ("record_id", "arrived_at", "name", "ingredients", "datePublished", "totalCookTime")
 STATE_COLUMNS = ("url",) + STATE_FIELDS + ("versions",)
 
-_ORDER = F.struct("arrived_at", "record_id")
 
 
 def _latest_struct(df: DataFrame):
-    return F.max_by(F.struct(*STATE_FIELDS), _ORDER).alias("latest")
+    return F.max_by(F.struct(*STATE_FIELDS), F.struct("arrived_at", "record_id")).alias("latest")
 
 
 def current_state(cleaned: DataFrame) -> DataFrame:

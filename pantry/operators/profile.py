@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from pantry.operators.difficulty import contains_term
 
-ZERO = F.col("totalCookTime") == 0
+
+
+def _zero():
+    return F.col("totalCookTime") == 0
 
 
 def _pct(part, whole, places: int = 2):
@@ -18,7 +21,7 @@ def _pct(part, whole, places: int = 2):
 
 def zero_time_share(cleaned: DataFrame) -> DataFrame:
     out = cleaned.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(ZERO).alias("zero_time_rows")
+        F.count(F.lit(1)).alias("rows"), F.count_if(_zero()).alias("zero_time_rows")
     )
     return out.withColumn("zero_time_pct", _pct(F.col("zero_time_rows"), F.col("rows")))
 
@@ -84,7 +87,7 @@ def publication_trend(cleaned: DataFrame) -> DataFrame:
 
 def zero_time_share_by_year(cleaned: DataFrame) -> DataFrame:
     out = cleaned.groupBy(F.year("datePublished").alias("year")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(ZERO).alias("zero_time_rows")
+        F.count(F.lit(1)).alias("rows"), F.count_if(_zero()).alias("zero_time_rows")
     )
     return out.withColumn("zero_time_pct", _pct(F.col("zero_time_rows"), F.col("rows")))
 
@@ -94,7 +97,7 @@ def dataset_profile(cleaned: DataFrame, term: str = "beef") -> DataFrame:
     (one row per publication year) folded into a single row."""
     by_year = cleaned.groupBy(F.year("datePublished").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(ZERO).alias("zero"),
+        F.count_if(_zero()).alias("zero"),
         F.count_if(F.coalesce(contains_term(term), F.lit(False))).alias("term"),
         F.sum("prepTime").alias("prep"),
         F.sum("cookTime").alias("cook"),

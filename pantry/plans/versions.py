@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions import norm_url
-from pantry.operators import components, current, difficulty, similarity, versions
+from pantry.operators import components, current, difficulty, model, similarity, versions
 from pantry.operators.quality import BLANK_PATTERN
 from pantry.operators.sequencing import number_within_key
 from pantry.plans.cleaning import cleaned_feed, feed
@@ -135,3 +135,18 @@ def recipe_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     memberships = components.linked_memberships(records, keys)
     edges = components.star_edges(memberships)
     return components.connected_components(records.select("record_id"), edges)
+
+
+def zero_time_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted difficulty for recipes whose cooking times are missing.
+
+    The model is trained on the distinct records with a known total time and
+    applied to the distinct records whose total is 0.
+    """
+    records = cleaned_feed(spark, data_dir).dropDuplicates(["record_id"])
+    known = records.where(F.col("totalCookTime") != 0)
+    missing = records.where(F.col("totalCookTime") == 0).select("record_id", "url", "name", "ingredients", "recipeYield")
+    fitted = model.fit_difficulty_model(known)
+    return model.predict_difficulty(fitted, missing).select(
+        "record_id", "url", "name", "predicted_difficulty", "confidence"
+    )
