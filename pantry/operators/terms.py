@@ -42,6 +42,11 @@ def _inline_matches(rows: DataFrame, needle_list) -> DataFrame:
     return rows.withColumn("needle_idx", F.explode(marked))
 
 
+def _cut(text, n: int):
+    """One-argument lambda for ``transform``: the length-n piece at a start."""
+    return lambda start: F.substring(text, start, n)
+
+
 def _substring_matches(rows: DataFrame, needles: DataFrame, lengths) -> DataFrame:
     """Exact matching for large term lists via a substring equi-join.
 
@@ -57,7 +62,7 @@ def _substring_matches(rows: DataFrame, needles: DataFrame, lengths) -> DataFram
         starts = F.when(
             F.length(ing) >= n, F.sequence(F.lit(1), F.length(ing) - n + 1)
         ).otherwise(F.array().cast("array<int>"))
-        pieces.append(F.transform(starts, lambda s, n=n: F.substring(ing, s, n)))
+        pieces.append(F.transform(starts, _cut(ing, n)))
     subs = F.array_distinct(F.flatten(F.array(*pieces))) if pieces else F.array().cast("array<string>")
     exploded = rows.withColumn("needle", F.explode(subs))
     idx = needles.select("needle").distinct().withColumn("needle_idx", F.xxhash64("needle"))
