@@ -92,20 +92,27 @@ def zero_time_share_by_year(cleaned: DataFrame) -> DataFrame:
     return out.withColumn("zero_time_pct", _pct(F.col("zero_time_rows"), F.col("rows")))
 
 
-def dataset_profile(cleaned: DataFrame, term: str = "beef") -> DataFrame:
+def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> DataFrame:
     """The published statistics in one scan: a per-year partial aggregate
-    (one row per publication year) folded into a single row."""
+    (one row per publication year) folded into a single row.
+
+    ``rows`` counts every input row.  The shares, the peak year and the means
+    are over the rows where ``counted`` is true (all rows when it is None),
+    for example only the rows the ingest validates.
+    """
+    keep = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     by_year = cleaned.groupBy(F.year("datePublished").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(_zero()).alias("zero"),
-        F.count_if(F.coalesce(contains_term(term), F.lit(False))).alias("term"),
-        F.sum("prepTime").alias("prep"),
-        F.sum("cookTime").alias("cook"),
+        F.count(F.lit(1)).alias("all"),
+        F.count_if(keep).alias("n"),
+        F.count_if(keep & _zero()).alias("zero"),
+        F.count_if(keep & F.coalesce(contains_term(term), F.lit(False))).alias("term"),
+        F.sum(F.when(keep, F.col("prepTime"))).alias("prep"),
+        F.sum(F.when(keep, F.col("cookTime"))).alias("cook"),
     )
     peak_year, peak_rows = _peak(F.col("year"), F.col("n"))
     total = F.sum("n")
     return by_year.agg(
-        total.alias("rows"),
+        F.sum("all").alias("rows"),
         _pct(F.sum("zero"), total).alias("zero_time_pct"),
         _pct(F.sum("term"), total).alias("term_pct"),
         peak_year.alias("peak_year"),
