@@ -16,5 +16,6 @@ def published_date(raw: Column | str) -> Column:
     """Calendar date at the start of ``raw``, or NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
     text = F.regexp_extract(raw, LEADING_DATE_PATTERN, 1)
-    # Year 0000 has no calendar date; everything else is validated by the parser.
-    return F.when(~text.startswith("0000"), F.try_to_date(text, "yyyy-M-d"))
+    # Year 0000 has no calendar date; everything else is validated by the
+    # parser, which is only called on text of the right shape.
+    return F.when((text != "") & ~text.startswith("0000"), F.try_to_date(text, "yyyy-M-d"))

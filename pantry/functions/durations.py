@@ -17,9 +17,16 @@ from pyspark.sql import functions as F
 ISO_DURATION_PATTERN = r"^P([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?$"
 
 
+INT_MAX = 2147483647
+
+
 def _part(raw: Column, unit: str) -> Column:
-    digits = F.regexp_extract(raw, f"([0-9]+){unit}", 1)
-    return F.coalesce(digits.try_cast("int").cast("double"), F.lit(0.0))
+    # Leading zeros do not count towards the size of the number.  A run of at
+    # most ten significant digits always fits a long, so the cast cannot fail
+    # and no per-row error handling is needed.
+    digits = F.ltrim(F.regexp_extract(raw, f"([0-9]+){unit}", 1), F.lit("0"))
+    value = F.when((F.length(digits) > 0) & (F.length(digits) <= 10), digits.cast("long"))
+    return F.when(value <= INT_MAX, value.cast("double")).otherwise(F.lit(0.0))
 
 
 def duration_minutes(raw: Column | str) -> Column:

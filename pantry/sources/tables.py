@@ -7,6 +7,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when the input has fewer splits than cores.
+
+    A large table arrives in many splits and is returned unchanged.  A table
+    stored as one or a few row groups would otherwise be cleaned by one task;
+    a round-robin repartition to the default parallelism spreads it.  Column
+    pruning and filter pushdown still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
