@@ -7,7 +7,7 @@ no pairs within a group are ever formed.  Components of the resulting graph
 are found by iterated minimum-label propagation with pointer jumping: each
 round every record takes the smallest label among itself and its neighbours,
 then the label of its label.  Rounds stop when no label changes; each round's
-labels are checkpointed to the reliable checkpoint folder to cut lineage.
+labels are written to the shared folder, which cuts the lineage.
 """
 
 from functools import reduce
@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.sources.storage import ensure_checkpoint_dir
+from pantry.sources.storage import materialize
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """(src, dst) edges, both directions, from (record_id, key) memberships."""
+    memberships = materialize(memberships, "component-members")
     centres = memberships.groupBy("key").agg(F.min("record_id").alias("centre"))
     spokes = memberships.join(centres, "key").where(F.col("record_id") != F.col("centre"))
     one_way = spokes.select(F.col("record_id").alias("src"), F.col("centre").alias("dst"))
@@ -29,9 +30,10 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(record_id, cluster_id): cluster_id is the smallest record_id in the component."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select("record_id", F.col("record_id").alias("label"))
+    # Every round reads the edges; materialise them once instead of
+    # recomputing them from the source in each round.
+    edges = materialize(edges, "component-edges")
+    labels = materialize(nodes.select("record_id", F.col("record_id").alias("label")), "component-labels")
     for _ in range(max_rounds):
         from_neighbours = edges.join(
             labels.select(F.col("record_id").alias("dst"), F.col("label").alias("nl")), "dst"
@@ -42,7 +44,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = step.join(
             step.select(F.col("record_id").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("record_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "component-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "record_id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -23,8 +23,8 @@ def exact_repeat_rows(feed: DataFrame) -> DataFrame:
 
 
 def dedup_feed(feed: DataFrame) -> DataFrame:
-    """One row per record_id, all columns unchanged."""
-    return feed.dropDuplicates(["record_id"])
+    """One row per record_id, all columns unchanged (copies are identical)."""
+    return feed.distinct()
 
 
 def daily_arrivals(feed: DataFrame) -> DataFrame:

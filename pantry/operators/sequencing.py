@@ -13,7 +13,7 @@ it is as evenly spread as the range partitioning itself.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantry.sources.storage import ensure_checkpoint_dir
+from pantry.sources.storage import materialize
 
 
 def number_within_key(
@@ -33,9 +33,8 @@ def number_within_key(
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     # The tags depend on physical partitioning, so fix them once in the
-    # reliable checkpoint folder; both uses below then read the same rows.
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    # shared folder; both uses below then read the same rows.
+    tagged = materialize(tagged, "numbered")
     summary = tagged.groupBy("_part", key).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

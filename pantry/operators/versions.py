@@ -71,7 +71,7 @@ def numbered_versions(cleaned: DataFrame) -> DataFrame:
 
     Versions are ordered by arrival time, then record_id.
     """
-    records = keyed(cleaned).dropDuplicates(["record_id"])
+    records = keyed(cleaned).distinct()
     return number_within_key(records, "url", ["arrived_at", "record_id"])
 
 

@@ -42,11 +42,12 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_records(raw: DataFrame, columns) -> DataFrame:
     """One row per record_id, keeping only ``columns``.
 
-    Rows that share a record_id are exact copies, so any copy will do.  The
-    projection comes first so only the needed columns reach the shuffle, and
-    the partial aggregation collapses copies before it, however many there are.
+    Rows that share a record_id are exact copies, so a plain ``distinct`` of
+    the projection keeps one row per record.  It is a hash aggregation whose
+    map-side partial collapses copies before the shuffle, however many there
+    are.  The projection comes first so only the needed columns are shuffled.
     """
-    return raw.select("record_id", *columns).dropDuplicates(["record_id"])
+    return raw.select("record_id", *columns).distinct()
 
 
 def cleaned_feed(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

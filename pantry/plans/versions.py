@@ -69,7 +69,7 @@ def extend_history(history: DataFrame, new_cleaned: DataFrame) -> DataFrame:
     known = history.select("record_id")
     fresh = (
         versions.keyed(_history_rows(new_cleaned))
-        .dropDuplicates(["record_id"])
+        .distinct()
         .join(known, "record_id", "left_anti")
     )
     touched = fresh.select("url").distinct()
@@ -126,7 +126,7 @@ def near_duplicate_recipes(spark: SparkSession, data_dir: str, threshold: float
 
 def recipe_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records grouped by shared normalised url or image, transitively."""
-    records = feed(spark, data_dir).select("record_id", "url", "image").dropDuplicates(["record_id"])
+    records = feed(spark, data_dir).select("record_id", "url", "image").distinct()
     url_key = norm_url("url")
     keys = {
         "url": F.when(url_key != "", url_key),
@@ -143,7 +143,8 @@ def zero_time_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is trained on the distinct records with a known total time and
     applied to the distinct records whose total is 0.
     """
-    records = cleaned_feed(spark, data_dir).dropDuplicates(["record_id"])
+    columns = ["record_id", "url", "name", "ingredients", "recipeYield", "totalCookTime"]
+    records = cleaned_feed(spark, data_dir).select(*columns).distinct()
     known = records.where(F.col("totalCookTime") != 0)
     missing = records.where(F.col("totalCookTime") == 0).select("record_id", "url", "name", "ingredients", "recipeYield")
     fitted = model.fit_difficulty_model(known)
