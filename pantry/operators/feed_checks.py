@@ -51,7 +51,8 @@ def unknown_json_keys(lines: DataFrame) -> DataFrame:
 
 def _json_type(variant_type: Column) -> Column:
     return (
-        F.when(variant_type.startswith("OBJECT"), "object")
+        F.when(variant_type.isNull(), F.lit(None))
+        .when(variant_type.startswith("OBJECT"), "object")
         .when(variant_type.startswith("ARRAY"), "array")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.isin("STRING", "VOID"), F.lit(None))
