@@ -4,14 +4,14 @@ About one record in seven has no usable duration, so its total time is 0 and
 the report leaves it out.  This model learns the difficulty label from the
 text of recipes whose time is known and predicts it for the others.  It is a
 Spark ML chain: letter-run tokens from the cleaned name, ingredients and
-yield, hashed term frequencies with IDF weights, and a multinomial logistic
-regression.  Training and scoring are distributed; the model itself is a
-fixed-size coefficient matrix (classes x hashed features).
+yield, hashed term frequencies, and multinomial naive Bayes.  Training is one
+distributed aggregation (per-class feature sums), scoring is a map over the
+records, and the model is a fixed-size matrix (classes x hashed features).
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,8 @@ def fit_difficulty_model(known: DataFrame, num_features: int = 1 << 16) -> Pipel
     chain = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(maxIter=30, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+            NaiveBayes(modelType="multinomial", smoothing=1.0),
         ]
     )
     return chain.fit(train)

@@ -4,8 +4,8 @@ Similarity is the Jaccard index of the sets of maximal Unicode letter runs in
 the cleaned ingredients.  Candidates come from MinHash locality-sensitive
 hashing (Broder 1997; banding as in Leskovec, Rajaraman and Ullman, "Mining
 of Massive Datasets", ch. 3): each distinct token set gets ``bands * rows``
-min-hashes computed with JVM-side higher-order functions, and two sets become
-candidates when all min-hashes of some band agree.  Every candidate is then
+min-hashes, and two sets become candidates when all min-hashes of some band
+agree.  Every candidate is then
 checked with its exact Jaccard index, so no listed pair is below the
 threshold.  With 30 bands of 8 rows a pair at Jaccard 0.8 is found with
 probability 1 - (1 - 0.8^8)^30 > 0.99.
@@ -15,8 +15,16 @@ is hashed once; its url pairs all have Jaccard 1 and are listed from the
 (set, url) table directly.
 """
 
+import random
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pantry.session import ship_package
+from pantry.sources.storage import materialize
 
 LETTER_RUN = r"\p{L}+"
 
@@ -30,20 +38,49 @@ def token_sets(current: DataFrame, min_tokens: int = 3) -> DataFrame:
     return rows.withColumn("set_id", F.sha2(F.array_join("tokens", "\u0001"), 256))
 
 
+# Prime modulus of the min-hash permutations h -> (a*h + b) mod p.
+_PRIME = 2147483647
+
+
+def _permutations(n: int, seed: int = 20240101):
+    rnd = random.Random(seed)
+    pairs = [(rnd.randrange(1, _PRIME), rnd.randrange(0, _PRIME)) for _ in range(n)]
+    return np.array([a for a, _ in pairs], dtype=np.int64), np.array([b for _, b in pairs], dtype=np.int64)
+
+
+def _signature_udf(n: int):
+    a, b = _permutations(n)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(hashes: pd.Series) -> pd.Series:
+        def one(h):
+            h = np.asarray(h, dtype=np.int64)
+            return ((a[:, None] * h[None, :] + b[:, None]) % _PRIME).min(axis=1)
+
+        return hashes.map(one)
+
+    return signature
+
+
 def _bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    n = bands * rows
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, i))),
-    )
-    keyed = sets.select("set_id", signature.alias("sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(
-            b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")
-        ),
+    """(set_id, band, bucket) for every band of every set.
+
+    Each token is hashed once on the JVM; the ``bands * rows`` min-hash
+    functions are random linear permutations of that hash modulo a prime,
+    evaluated for a whole set at once with numpy in Arrow batches.  A band's
+    bucket is the hash of its ``rows`` min-hashes.
+    """
+    ship_package()
+    base = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(_PRIME)))
+    signature = _signature_udf(bands * rows)(base)
+    signed = sets.select("set_id", signature.alias("sig"))
+    band_keys = F.array(
+        *[
+            F.struct(F.lit(i).alias("band"), F.xxhash64(F.slice("sig", i * rows + 1, rows)).alias("bucket"))
+            for i in range(bands)
+        ]
     )
-    return keyed.select("set_id", F.inline(band_keys))
+    return signed.select("set_id", F.inline(band_keys))
 
 
 def jaccard(a, b):
@@ -55,9 +92,11 @@ def near_duplicate_recipes(
     current: DataFrame, threshold: float = 0.8, bands: int = 30, rows: int = 8
 ) -> DataFrame:
     """Pairs (url_a < url_b) whose ingredient token sets have Jaccard >= threshold."""
-    members = token_sets(current)
+    # The (url, set) table feeds the hashing and both url expansions; write
+    # it once so the current state is not recomputed for each use.
+    members = materialize(token_sets(current), "token-sets")
     sets = members.select("set_id", "tokens").dropDuplicates(["set_id"])
-    banded = _bands(sets, bands, rows)
+    banded = materialize(_bands(sets, bands, rows), "minhash-bands")
     left = banded.select("band", "bucket", F.col("set_id").alias("a"))
     right = banded.select("band", "bucket", F.col("set_id").alias("b"))
     candidates = (
