@@ -95,6 +95,20 @@ def corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+VALID_RECORDS_SQL = "SELECT record_id, source_file, line_no, arrived_at FROM recipe_feed WHERE NOT (" + (
+    " AND ".join(f"coalesce({c}, '') = ''" for c in (
+        "cookTime", "datePublished", "description", "image", "ingredients",
+        "name", "prepTime", "recipeYield", "url"))
+) + ")"
+
+
+def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows with some recipe data: the rows ingest validates."""
+    return validation.valid_rows(feed(spark, data_dir)).select(
+        "record_id", "source_file", "line_no", "arrived_at"
+    )
+
+
 def ingredient_filter(spark: SparkSession, data_dir: str, term: str = "beef") -> DataFrame:
     """Cleaned rows containing the term with a non-zero total time."""
     raw = feed(spark, data_dir).select("record_id", "ingredients", "cookTime", "prepTime")

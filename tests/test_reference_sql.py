@@ -10,6 +10,7 @@ CASES = {
     "duration_minutes": (cleaning.duration_minutes_table, cleaning.DURATION_MINUTES_SQL),
     "published_date": (cleaning.published_date_table, cleaning.PUBLISHED_DATE_SQL),
     "corrupt_records": (cleaning.corrupt_records, cleaning.CORRUPT_RECORDS_SQL),
+    "valid_records": (cleaning.valid_records, cleaning.VALID_RECORDS_SQL),
     "difficulty_label": (cleaning.difficulty_label_table, cleaning.DIFFICULTY_LABEL_SQL),
     "mean_times_by_difficulty": (reports.mean_times_by_difficulty, reports.MEAN_TIMES_BY_DIFFICULTY_SQL),
     "total_time_histogram": (reports.total_time_histogram, reports.TOTAL_TIME_HISTOGRAM_SQL),
