@@ -64,24 +64,28 @@ def _peak(year, count):
 def publication_trend(cleaned: DataFrame) -> DataFrame:
     """Recipes per year, the change from the year before, and the peak year.
 
-    The per-year table has one row per distinct year, so the self-join and
-    the peak window over it are tiny whatever the size of the feed.
+    The feed is scanned once; the per-year table has one row per distinct
+    year, so ordering it in one window partition is cheap whatever the size
+    of the feed.
     """
     per_year = recipes_per_year(cleaned)
-    previous = per_year.select(
-        (F.col("year") + 1).alias("year"), F.col("recipes").alias("previous_year_recipes")
-    )
-    trend = per_year.join(previous, "year", "left").withColumn(
-        "previous_year_recipes", F.coalesce("previous_year_recipes", F.lit(0)).cast("long")
-    )
+    by_year = Window.orderBy("year")
     everything = Window.partitionBy()
+    before = F.lag("year").over(by_year)
+    previous = F.when(before == F.col("year") - 1, F.lag("recipes").over(by_year)).otherwise(F.lit(0))
     peak_year, _ = _peak(F.col("year"), F.col("recipes"))
+    trend = per_year.select(
+        "year",
+        "recipes",
+        previous.cast("long").alias("previous_year_recipes"),
+        (F.col("year") == peak_year.over(everything)).alias("is_peak"),
+    )
     return trend.select(
         "year",
         "recipes",
         "previous_year_recipes",
         (F.col("recipes") - F.col("previous_year_recipes")).alias("change"),
-        (F.col("year") == peak_year.over(everything)).alias("is_peak"),
+        "is_peak",
     )
 
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import html
 import json
-import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -16,10 +15,6 @@ from tests.conftest import data_dir
 FOLDERS = ["sf0.001", "odd"]
 
 
-def _half_up(x, places):
-    return float(f"{x:.{places + 6}f}") if x is None else round(x + 0.0, places)
-
-
 def _feed_rows(spark, folder):
     return spark.read.parquet(f"{data_dir(folder)}/recipe_feed.parquet").collect()
 
@@ -143,6 +138,10 @@ def _json_kind(v):
     return None
 
 
+def blank(line):
+    return line.strip(" \t\n\r\x0b\x0c") == ""
+
+
 def _parse(line):
     try:
         v = json.loads(line)
@@ -155,7 +154,6 @@ def _parse(line):
 def test_json_line_checks(spark, folder):
     where = data_dir(folder)
     lines = spark.read.parquet(f"{where}/feed_lines.parquet").collect()
-    blank = lambda s: s.strip(" \t\n\r\x0b\x0c") == ""
     failures = {r.line_id for r in lines if not blank(r.line) and _parse(r.line) is None}
     assert {r.line_id for r in quality.json_parse_failures(spark, where).collect()} == failures
 
