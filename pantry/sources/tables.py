@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pantry.sources.storage import path_size
+
+# Stored bytes per partition below which spreading a table buys nothing.
+SPREAD_UNIT_BYTES = 512 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core even when the input has fewer splits than cores.
+def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
+    """Use the cluster's cores even when the input has too few splits.
 
     A large table arrives in many splits and is returned unchanged.  A table
-    stored as one or a few row groups would otherwise be cleaned by one task;
-    a round-robin repartition to the default parallelism spreads it.  Column
-    pruning and filter pushdown still reach the scan below the repartition.
+    stored as one or a few row groups would otherwise be cleaned by a single
+    task; it is spread round-robin over one partition per 512 KB stored, at
+    most the default parallelism, so a tiny table is never scattered over
+    thousands of tasks.  Column pruning and filter pushdown still reach the
+    scan below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(
+        df.sparkSession.sparkContext.defaultParallelism,
+        max(1, -(-stored_bytes // SPREAD_UNIT_BYTES)),
+    )
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
@@ -23,4 +33,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    return spread(spark.read.parquet(path), path_size(spark, path))
