@@ -41,7 +41,11 @@ def decode_html_entities(text: Column | str) -> Column:
     The work runs in Arrow batches on the executors.
     """
     ship_package()
-    return _decode_batch(F.col(text) if isinstance(text, str) else text)
+    text = F.col(text) if isinstance(text, str) else text
+    # Text without '&' holds no reference and is returned as it is; only
+    # text with an '&' is sent to the Python workers.
+    has_ref = text.contains("&")
+    return F.when(has_ref, _decode_batch(F.when(has_ref, text))).otherwise(text)
 
 
 def clean_text(raw: Column | str) -> Column:
