@@ -8,7 +8,7 @@ raises before stage 2 starts, so the previous report stays as it was.
 
 Run from the command line::
 
-    spark-submit -m pantry.plans.etl_job --landing L --checkpoint C \\
+    spark-submit pantry/plans/etl_job.py --landing L --checkpoint C \\
         --validated V --quarantine Q --report R [--run-date 2022-01-01] [--term beef]
 """
 
@@ -58,7 +58,9 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date", default=None)
     parser.add_argument("--term", default="beef")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("recipe-etl").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("recipe-etl").config("spark.ui.enabled", "false").getOrCreate()
+    )
     report = run_recipe_etl(
         spark, args.landing, args.checkpoint, args.validated, args.quarantine,
         args.report, args.run_date, args.term,
