@@ -109,3 +109,23 @@ def quarantine_rate_by_file(lines: DataFrame) -> DataFrame:
         "quarantined_pct",
         F.round(F.try_divide(F.col("quarantined") * 100.0, F.col("lines")), 2),
     )
+
+
+def quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """Why the ingest quarantines each line, counted per file and reason.
+
+    * ``not_json_object``: the line is not exactly one complete JSON object;
+    * ``no_recipe_fields``: an object without any of the nine recipe keys;
+    * ``empty_recipe_fields``: recipe keys are present but all NULL or empty.
+    """
+    known = F.array(*[F.lit(c) for c in RAW_FIELDS])
+    routed = non_blank(lines).select(
+        "source_file", is_json_object("line").alias("ok"),
+        F.json_object_keys("line").alias("keys"), *parse_recipe_line("line"),
+    ).where(is_corrupt())
+    reason = (
+        F.when(~F.col("ok"), "not_json_object")
+        .when(~F.coalesce(F.arrays_overlap("keys", known), F.lit(False)), "no_recipe_fields")
+        .otherwise("empty_recipe_fields")
+    )
+    return routed.groupBy("source_file", reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

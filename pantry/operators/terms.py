@@ -133,3 +133,31 @@ def term_match_counts(
         "matches",
         F.round(F.try_divide(F.col("matches") * 100.0, F.col("all_rows")), 2).alias("match_pct"),
     )
+
+
+def term_share_by_year(
+    cleaned: DataFrame, search_terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
+) -> DataFrame:
+    """Per requested term and publication year, matching rows and their share.
+
+    Rows without a publication date are left out; a (term, year) with no
+    match is absent.  One pass: rows are exploded into the terms they match
+    and grouped by (term, year).
+    """
+    dated = cleaned.where(F.col("datePublished").isNotNull()).select(
+        "ingredients", F.year("datePublished").alias("year")
+    )
+    matched, found = _match(dated, search_terms, max_inline)
+    counts = matched.groupBy("needle_idx", "year").agg(F.count(F.lit(1)).alias("n"))
+    year_rows = counts.where(F.col("needle_idx") == _ALL_ROWS).select(
+        "year", F.col("n").alias("year_rows")
+    )
+    per_term = counts.where(F.col("needle_idx") != _ALL_ROWS).join(year_rows, "year")
+    return found.join(per_term, "needle_idx").select(
+        "term_id",
+        "term",
+        "year",
+        F.col("n").alias("matches"),
+        "year_rows",
+        F.round(F.col("n") * 100.0 / F.col("year_rows"), 2).alias("match_pct"),
+    )

@@ -97,3 +97,8 @@ def json_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, the lines the ingest quarantines."""
     return feed_checks.quarantine_rate_by_file(_lines(spark, data_dir))
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why delivered lines are quarantined, per file and reason."""
+    return feed_checks.quarantine_reasons(_lines(spark, data_dir))

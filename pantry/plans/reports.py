@@ -112,3 +112,9 @@ def term_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows matching each requested term, and their share of all rows."""
     search_terms = read_table(spark, data_dir, "search_terms")
     return terms.term_match_counts(cleaned_feed(spark, data_dir), search_terms)
+
+
+def term_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's recipes that contain each requested term."""
+    search_terms = read_table(spark, data_dir, "search_terms")
+    return terms.term_share_by_year(cleaned_feed(spark, data_dir), search_terms)

@@ -228,3 +228,40 @@ def test_validated_table_reload_filters_run_dates(spark):
     early = reports.validated_table_reload(spark, where, ["2020-07-01"]).collect()
     assert {r.executionDate for r in early} == {dt.date(2020, 7, 1)}
     assert reports.validated_table_reload(spark, where, []).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_reasons(spark, folder):
+    where = data_dir(folder)
+    want = Counter()
+    for r in spark.read.parquet(f"{where}/feed_lines.parquet").collect():
+        if blank(r.line):
+            continue
+        obj = _parse(r.line)
+        if obj is None:
+            want[(r.source_file, "not_json_object")] += 1
+        elif all(obj.get(k) is None or obj.get(k) == "" for k in RAW_FIELDS):
+            present = any(k in obj for k in RAW_FIELDS)
+            want[(r.source_file, "empty_recipe_fields" if present else "no_recipe_fields")] += 1
+    got = {(r.source_file, r.reason): r.lines for r in quality.quarantine_reasons(spark, where).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_term_share_by_year(spark, folder):
+    where = data_dir(folder)
+    rows = [r for r in _cleaned_py(_feed_rows(spark, folder)) if r["date"] is not None]
+    per_year = Counter(r["date"].year for r in rows)
+    terms = spark.read.parquet(f"{where}/search_terms.parquet").collect()
+    want = {}
+    for t in terms:
+        if t.term is None:
+            continue
+        hits = Counter(r["date"].year for r in rows if r["ingredients"] is not None and t.term.lower() in r["ingredients"])
+        for y, n in hits.items():
+            want[(t.term_id, y)] = (n, per_year[y], round(100.0 * n / per_year[y], 2))
+    got = {(r.term_id, r.year): (r.matches, r.year_rows, r.match_pct) for r in reports.term_share_by_year(spark, where).collect()}
+    assert set(got) == set(want)
+    for k, (n, total, pct) in want.items():
+        assert got[k][:2] == (n, total)
+        assert got[k][2] == pytest.approx(pct)
