@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions import clean_text, decode_html_entities, duration_minutes, published_date
 from pantry.operators import cleaning, difficulty, validation
-from pantry.plans.reference_sql import date_sql, label_sql, minutes_sql
+from pantry.plans.sql_restatements import date_sql, label_sql, minutes_sql
 from pantry.schema import CLEANED_FIELDS, TEXT_FIELDS
 from pantry.sources.tables import read_table
 

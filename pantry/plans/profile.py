@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators import profile
 from pantry.plans.cleaning import cleaned_feed
-from pantry.plans.reference_sql import TIMED_FEED_SQL, half_up_sql
+from pantry.plans.sql_restatements import TIMED_FEED_SQL, half_up_sql
 
 ZERO_TIME_SHARE_SQL = f"""
 SELECT count(*) AS rows, count(*) FILTER (WHERE total = 0) AS zero_time_rows,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pantry.functions.text import ENTITY_REFERENCE_PATTERN
 from pantry.operators import feed_checks, quality
 from pantry.plans.cleaning import distinct_records, feed
-from pantry.plans.reference_sql import date_sql, minutes_sql
+from pantry.plans.sql_restatements import date_sql, minutes_sql
 from pantry.schema import RAW_FIELDS
 from pantry.sources.tables import read_table
 

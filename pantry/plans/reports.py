@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from pantry.operators import difficulty, terms
 from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed
-from pantry.plans.reference_sql import TIMED_FEED_SQL, half_up_sql, label_sql
+from pantry.plans.sql_restatements import TIMED_FEED_SQL, half_up_sql, label_sql
 from pantry.sources import recipe_tables
 from pantry.sources.storage import new_work_dir
 from pantry.sources.tables import read_table

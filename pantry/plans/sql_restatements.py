@@ -1,6 +1,7 @@
-"""SQL building blocks for the reference queries that restate jobs in plain SQL.
+"""Building blocks for SQL restatements of the jobs.
 
-The reference queries run in DuckDB over the same tables and serve as an
+Each job that can be stated in plain SQL has a ``*_SQL`` constant beside it.
+The restatements run in DuckDB over the same tables and serve as an
 independent statement of what a job returns.  These helpers spell out the
 cleaning rules in that dialect: durations in minutes, lenient dates, labels
 and half-up rounding (Spark rounds the shortest decimal form of a double half

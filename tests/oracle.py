@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a query's reference SQL."""
+"""Compare a Spark result with DuckDB running the SQL restatement of a job."""
 
 import math
 import os

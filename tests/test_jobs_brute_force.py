@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, compared with plain-Python computations."""
+"""Jobs without an SQL restatement, compared with plain-Python computations."""
 
 import datetime as dt
 import html

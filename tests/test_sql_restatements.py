@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with their SQL restatements, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     where = data_dir(folder)
     assert_same_rows(job(spark, where), sql, where)
