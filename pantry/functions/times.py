@@ -24,3 +24,13 @@ def wall_clock(instant: Column | str) -> Column:
     """Inverse of ``event_time``: the UTC wall clock of an instant, as NTZ."""
     instant = F.col(instant) if isinstance(instant, str) else instant
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def wall_clock_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime or an ISO string.
+
+    Comparing wall-clock columns with this literal never involves the
+    session time zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pantry.functions.times import wall_clock_literal
 from pantry.operators import difficulty, terms
 from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed
 from pantry.plans.sql_restatements import TIMED_FEED_SQL, half_up_sql, label_sql
@@ -67,7 +68,7 @@ def validated_table_reload(
     """
     path = f"{new_work_dir(spark, 'validated-reload')}/validated"
     raw = cleaned_feed(spark, data_dir).drop("executionDate")
-    early = F.col("arrived_at") < F.lit(RELOAD_CUT).cast("timestamp_ntz")
+    early = F.col("arrived_at") < wall_clock_literal(RELOAD_CUT)
     for batch_id, (rows, run_date) in enumerate(
         [(raw.where(early), "2020-07-01"), (raw.where(~early), "2022-01-01")]
     ):

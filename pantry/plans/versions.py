@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions import norm_url
+from pantry.functions.times import wall_clock_literal
 from pantry.operators import components, current, difficulty, model, similarity, versions
 from pantry.operators.quality import BLANK_PATTERN
 from pantry.operators.sequencing import number_within_key
@@ -90,10 +91,11 @@ def recipe_change_history(spark: SparkSession, data_dir: str, cut: dt.datetime =
     """
     work = new_work_dir(spark, "recipe-history")
     cleaned = cleaned_feed(spark, data_dir)
-    first = versions.change_history(versions.numbered_versions(cleaned.where(F.col("arrived_at") < cut)))
+    early = F.col("arrived_at") < wall_clock_literal(cut)
+    first = versions.change_history(versions.numbered_versions(cleaned.where(early)))
     first.write.mode("overwrite").parquet(f"{work}/v=1")
     stored = spark.read.schema(first.schema).parquet(f"{work}/v=1")
-    extended = extend_history(stored, cleaned.where(F.col("arrived_at") >= cut))
+    extended = extend_history(stored, cleaned.where(~early))
     extended.write.mode("overwrite").parquet(f"{work}/v=2")
     return spark.read.schema(first.schema).parquet(f"{work}/v=2")
 
@@ -107,8 +109,9 @@ def recipe_current_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime =
     """Merge the feed into a persistent current-state table in two deliveries."""
     table = CurrentStateTable(spark, new_work_dir(spark, "recipe-current"))
     cleaned = cleaned_feed(spark, data_dir)
-    table.merge(cleaned.where(F.col("arrived_at") < cut))
-    table.merge(cleaned.where(F.col("arrived_at") >= cut))
+    early = F.col("arrived_at") < wall_clock_literal(cut)
+    table.merge(cleaned.where(early))
+    table.merge(cleaned.where(~early))
     return table.read()
 
 

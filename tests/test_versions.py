@@ -5,6 +5,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from pantry.functions.times import wall_clock_literal
 from pantry.operators import components, current, similarity, versions
 from pantry.operators.cleaning import clean_recipes
 from pantry.operators.sequencing import number_within_key
@@ -68,7 +69,8 @@ def test_current_state_merges_are_order_free_and_idempotent(spark):
     cleaned = _cleaned(spark, "sf0.001").cache()
     direct = {tuple(r) for r in current.current_state(cleaned).select(*current.STATE_COLUMNS).collect()}
     cut = dt.datetime(2020, 7, 1)
-    early, late = cleaned.where(F.col("arrived_at") < cut), cleaned.where(F.col("arrived_at") >= cut)
+    before = F.col("arrived_at") < wall_clock_literal(cut)
+    early, late = cleaned.where(before), cleaned.where(~before)
     table = CurrentStateTable(spark, new_work_dir(spark, "test-current"))
     table.merge(late)
     table.merge(early)
