@@ -28,18 +28,22 @@ def current_state(cleaned: DataFrame) -> DataFrame:
     return out.select("url", "latest.*", "versions")
 
 
-def merge_current_state(state: DataFrame, batch: DataFrame, seen: DataFrame):
+def new_record_pairs(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """(url, record_id) pairs of the batch not counted before."""
+    pairs = keyed(batch).select("url", "record_id").distinct()
+    return pairs.join(seen, ["url", "record_id"], "left_anti")
+
+
+def merge_current_state(state: DataFrame, batch: DataFrame, new_pairs: DataFrame) -> DataFrame:
     """Merge a batch of cleaned rows into the current state.
 
-    ``state`` has ``STATE_COLUMNS``; ``seen`` has (url, record_id) for every
-    record already counted.  Returns (new state, newly seen pairs).  A newer
+    ``state`` has ``STATE_COLUMNS``; ``new_pairs`` are the batch's
+    (url, record_id) pairs not counted before (``new_record_pairs``).  A newer
     version replaces the stored one, a new url is inserted, and a repeated or
     older row changes nothing, so merging the same batch twice, or batches in
     any order, ends in the same state.
     """
     rows = keyed(batch)
-    pairs = rows.select("url", "record_id").distinct()
-    new_pairs = pairs.join(seen, ["url", "record_id"], "left_anti")
     added = new_pairs.groupBy("url").agg(F.count(F.lit(1)).alias("added"))
     incoming = rows.groupBy("url").agg(_latest_struct(rows)).join(added, "url", "left")
 
@@ -54,7 +58,6 @@ def merge_current_state(state: DataFrame, batch: DataFrame, seen: DataFrame):
     )
     chosen = F.when(newer, F.col("latest")).otherwise(F.col("old"))
     versions = F.coalesce(F.col("versions"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))
-    new_state = merged.select(
+    return merged.select(
         "url", chosen.alias("row"), versions.cast("long").alias("versions")
     ).select("url", "row.*", "versions")
-    return new_state, new_pairs

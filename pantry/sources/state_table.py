@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.operators.current import STATE_COLUMNS, merge_current_state
+from pantry.operators.current import STATE_COLUMNS, merge_current_state, new_record_pairs
 from pantry.sources.storage import path_exists
 
 STATE_SCHEMA = T.StructType(
@@ -72,8 +72,10 @@ class CurrentStateTable:
         """Merge cleaned rows (with url and arrived_at); return the new version."""
         current = self.committed_version()
         new_version = current + 1
-        state, new_pairs = merge_current_state(self.read(current), batch, self._seen(current))
-        new_pairs.write.mode("overwrite").parquet(f"{self.path}/seen/v={new_version}")
+        pairs_path = f"{self.path}/seen/v={new_version}"
+        new_record_pairs(batch, self._seen(current)).write.mode("overwrite").parquet(pairs_path)
+        new_pairs = self.spark.read.schema("url string, record_id long").parquet(pairs_path)
+        state = merge_current_state(self.read(current), batch, new_pairs)
         state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(
             f"{self.path}/state/v={new_version}"
         )
