@@ -1,15 +1,20 @@
 """A persistent current-state table, merged batch by batch.
 
-Layout under the table folder:
+Rows are spread over hash buckets of the url.  Layout under the table folder:
 
-* ``state/v=<n>``  the full current state after merge ``n`` (Parquet);
-* ``seen/v=<n>``   the (url, record_id) pairs first counted by merge ``n``;
-* ``commits/v=<n>`` a one-row marker written last, which makes merge ``n``
-  visible.
+* ``state/gen=<n>/bucket=<b>``  the current rows of bucket ``b`` as rewritten by
+  merge ``n`` (Parquet);
+* ``seen/v=<n>/bucket=<b>``     the (url, record_id) pairs first counted by
+  merge ``n``;
+* ``manifest/v=<n>``            (bucket, gen): which generation of each bucket
+  is current after merge ``n``; written last, it commits the merge.
 
-Readers use the highest committed ``n`` and ignore anything written by a merge
-that did not commit, so a job that fails half-way leaves the table as it was,
-and the retried merge simply rewrites its own folders.
+A merge reads and rewrites only the buckets its batch touches, and reads only
+those buckets of the seen pairs (partition pruning), so its cost follows the
+batch rather than the whole table.  Readers use the highest committed
+manifest and ignore anything written by a merge that did not commit, so a job
+that fails half-way leaves the table as it was, and the retried merge simply
+rewrites its own folders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pantry.operators.current import STATE_COLUMNS, merge_current_state, new_record_pairs
+from pantry.operators.versions import keyed
 from pantry.sources.storage import path_exists
 
 STATE_SCHEMA = T.StructType(
@@ -31,54 +37,89 @@ STATE_SCHEMA = T.StructType(
         T.StructField("versions", T.LongType(), True),
     ]
 )
-SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType(), True),
-        T.StructField("record_id", T.LongType(), True),
-        T.StructField("v", T.LongType(), True),
-    ]
-)
+SEEN_SCHEMA = "url string, record_id long, v long, bucket int"
+MANIFEST_SCHEMA = "bucket int, gen long, v long"
 
 
 class CurrentStateTable:
     """Current-state recipe table keyed by url, with idempotent merges."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = int(buckets)
+
+    def bucket_of(self, url: str = "url"):
+        return F.pmod(F.xxhash64(F.col(url)), F.lit(self.buckets)).cast("int")
 
     def committed_version(self) -> int:
         """Highest committed merge number, 0 for an empty table."""
-        commits = f"{self.path}/commits"
-        if not path_exists(self.spark, commits):
+        manifest = f"{self.path}/manifest"
+        if not path_exists(self.spark, manifest):
             return 0
-        schema = "marker int, v long"
-        row = self.spark.read.schema(schema).parquet(commits).agg(F.max("v")).first()
+        row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).agg(F.max("v")).first()
         return int(row[0] or 0)
 
+    def _generations(self, version: int) -> dict:
+        """bucket -> generation after merge ``version`` (at most ``buckets`` rows)."""
+        if version == 0:
+            return {}
+        rows = (
+            self.spark.read.schema(MANIFEST_SCHEMA)
+            .parquet(f"{self.path}/manifest")
+            .where(F.col("v") == version)
+            .collect()
+        )
+        return {r.bucket: r.gen for r in rows}
+
+    def _state(self, generations: dict) -> DataFrame:
+        paths = [f"{self.path}/state/gen={g}/bucket={b}" for b, g in sorted(generations.items())]
+        if not paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+
     def read(self, version: int | None = None) -> DataFrame:
         v = self.committed_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/state/v={v}")
+        return self._state(self._generations(v))
 
-    def _seen(self, version: int) -> DataFrame:
+    def _seen(self, version: int, touched) -> DataFrame:
+        empty = self.spark.createDataFrame([], "url string, record_id long")
         if version == 0 or not path_exists(self.spark, f"{self.path}/seen"):
-            return self.spark.createDataFrame([], SEEN_SCHEMA).drop("v")
+            return empty
         seen = self.spark.read.schema(SEEN_SCHEMA).parquet(f"{self.path}/seen")
-        return seen.where(F.col("v") <= version).drop("v")
+        return seen.where((F.col("v") <= version) & F.col("bucket").isin(touched)).select(
+            "url", "record_id"
+        )
 
     def merge(self, batch: DataFrame) -> int:
         """Merge cleaned rows (with url and arrived_at); return the new version."""
         current = self.committed_version()
+        generations = self._generations(current)
+        rows = keyed(batch).withColumn("bucket", self.bucket_of()).persist()
+        try:
+            return self._merge(rows, current, generations)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, rows: DataFrame, current: int, generations: dict) -> int:
+        touched = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
+        if not touched:
+            return current
         new_version = current + 1
         pairs_path = f"{self.path}/seen/v={new_version}"
-        new_record_pairs(batch, self._seen(current)).write.mode("overwrite").parquet(pairs_path)
-        new_pairs = self.spark.read.schema("url string, record_id long").parquet(pairs_path)
-        state = merge_current_state(self.read(current), batch, new_pairs)
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.path}/state/v={new_version}"
+        new_pairs = new_record_pairs(rows, self._seen(current, touched)).withColumn(
+            "bucket", self.bucket_of()
+        )
+        new_pairs.write.mode("overwrite").partitionBy("bucket").parquet(pairs_path)
+        written_pairs = self.spark.read.schema("url string, record_id long").parquet(pairs_path)
+        old = self._state({b: g for b, g in generations.items() if b in set(touched)})
+        state = merge_current_state(old, rows.drop("bucket"), written_pairs)
+        state.select(*STATE_COLUMNS).withColumn("bucket", self.bucket_of()).write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(f"{self.path}/state/gen={new_version}")
+        generations.update({b: new_version for b in touched})
+        manifest = self.spark.createDataFrame(
+            [(b, g) for b, g in sorted(generations.items())], "bucket int, gen long"
         )
-        marker = self.spark.range(1).select(F.lit(1).alias("marker"))
-        marker.write.mode("overwrite").parquet(f"{self.path}/commits/v={new_version}")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={new_version}")
         return new_version

@@ -182,3 +182,24 @@ def test_chain_needs_several_rounds(spark):
     edges = components.star_edges(components.linked_memberships(records, keys))
     got = {r.record_id: r.cluster_id for r in components.connected_components(records.select("record_id"), edges).collect()}
     assert set(got.values()) == {1}
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    # Made-up recipe versions: three urls, then a newer version of one of them.
+    schema = "url string, record_id long, arrived_at timestamp_ntz, name string, ingredients string, datePublished date, totalCookTime double"
+    first = spark.createDataFrame(
+        [(f"https://r.test/{i}", i, dt.datetime(2020, 1, i + 1), f"n{i}", "beef", None, 40.0) for i in range(3)],
+        schema,
+    )
+    newer = spark.createDataFrame([("https://r.test/1", 10, dt.datetime(2021, 1, 1), "n1b", "pork", None, 90.0)], schema)
+    table = CurrentStateTable(spark, new_work_dir(spark, "test-buckets"), buckets=8)
+    table.merge(first)
+    before = table._generations(table.committed_version())
+    table.merge(newer)
+    after = table._generations(table.committed_version())
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    rows = {r.url: (r.record_id, r.versions) for r in table.read().collect()}
+    assert rows == {"https://r.test/0": (0, 1), "https://r.test/1": (10, 2), "https://r.test/2": (2, 1)}
+    table.merge(newer)
+    assert {r.url: (r.record_id, r.versions) for r in table.read().collect()} == rows
