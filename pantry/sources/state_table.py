@@ -44,7 +44,7 @@ MANIFEST_SCHEMA = "bucket int, gen long, v long"
 class CurrentStateTable:
     """Current-state recipe table keyed by url, with idempotent merges."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = int(buckets)
@@ -114,9 +114,12 @@ class CurrentStateTable:
         written_pairs = self.spark.read.schema("url string, record_id long").parquet(pairs_path)
         old = self._state({b: g for b, g in generations.items() if b in set(touched)})
         state = merge_current_state(old, rows.drop("bucket"), written_pairs)
-        state.select(*STATE_COLUMNS).withColumn("bucket", self.bucket_of()).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(f"{self.path}/state/gen={new_version}")
+        # State has one row per url, so no bucket is skewed: one task per
+        # bucket writes one file per bucket.
+        bucketed = state.select(*STATE_COLUMNS).withColumn("bucket", self.bucket_of())
+        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/state/gen={new_version}"
+        )
         generations.update({b: new_version for b in touched})
         manifest = self.spark.createDataFrame(
             [(b, g) for b, g in sorted(generations.items())], "bucket int, gen long"
