@@ -48,8 +48,34 @@ def decode_html_entities(text: Column | str) -> Column:
     return F.when(has_ref, _decode_batch(F.when(has_ref, text))).otherwise(text)
 
 
+def _squeezed_lower(raw: Column) -> Column:
+    return F.lower(F.regexp_replace(F.trim(raw.cast("string")), " {2,}", ""))
+
+
+def cleans_to_null(raw: Column | str) -> Column:
+    """True exactly when ``clean_text(raw)`` is NULL, without decoding.
+
+    Decoding never turns a non-empty string into an empty one, so the result
+    is NULL precisely when the trimmed, space-run-free text is NULL or empty.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    squeezed = _squeezed_lower(raw)
+    return squeezed.isNull() | (squeezed == "")
+
+
+def may_contain_after_cleaning(raw: Column | str, term: str) -> Column:
+    """False only when ``clean_text(raw)`` surely does not contain ``term``.
+
+    Text without '&' is not changed by decoding, so it can contain the
+    lower-cased term only if the text before decoding does.  This lets a
+    filter drop most rows on the JVM before any text is sent to Python.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    squeezed = _squeezed_lower(raw)
+    return squeezed.contains(F.lower(F.lit(term))) | squeezed.contains("&")
+
+
 def clean_text(raw: Column | str) -> Column:
     """Trimmed, space-run-free, lower-cased and entity-decoded text, or NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    squeezed = F.regexp_replace(F.trim(raw.cast("string")), " {2,}", "")
-    return F.nullif(decode_html_entities(F.lower(squeezed)), F.lit(""))
+    return F.nullif(decode_html_entities(_squeezed_lower(raw)), F.lit(""))

@@ -57,9 +57,17 @@ def url_variant_groups(feed: DataFrame) -> DataFrame:
     return groups.where(F.size("spellings") >= 2)
 
 
-def same_name_recipes(cleaned: DataFrame) -> DataFrame:
-    """Cleaned names used by two or more distinct urls."""
-    rows = keyed(cleaned).where(F.col("name").isNotNull())
+def same_name_recipes(cleaned: DataFrame, drop_null_names: bool = True) -> DataFrame:
+    """Cleaned names used by two or more distinct urls.
+
+    A caller that has already removed rows whose name cleans to NULL (for
+    example with ``cleans_to_null`` on the raw name, before decoding) passes
+    ``drop_null_names=False``; a filter on the decoded name would otherwise
+    make Spark decode the names twice.
+    """
+    rows = keyed(cleaned)
+    if drop_null_names:
+        rows = rows.where(F.col("name").isNotNull())
     out = rows.groupBy("name").agg(
         F.countDistinct("url").alias("urls"), F.count(F.lit(1)).alias("rows")
     )

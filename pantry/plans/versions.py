@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions import norm_url
+from pantry.functions.text import cleans_to_null
 from pantry.functions.times import wall_clock_literal
-from pantry.operators import components, current, difficulty, model, similarity, versions
+from pantry.operators import cleaning, components, current, difficulty, model, similarity, versions
 from pantry.operators.quality import BLANK_PATTERN
 from pantry.operators.sequencing import number_within_key
-from pantry.plans.cleaning import cleaned_feed, feed
+from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed, feed
 from pantry.sources.state_table import CurrentStateTable
 from pantry.sources.storage import new_work_dir
 
@@ -54,7 +55,10 @@ def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_name_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned names shared by several recipe urls."""
-    return versions.same_name_recipes(cleaned_feed(spark, data_dir))
+    # Rows whose name cleans to NULL are dropped before any text is decoded.
+    named = feed(spark, data_dir).where(~cleans_to_null("name"))
+    cleaned = cleaning.clean_recipes(named, DEFAULT_RUN_DATE)
+    return versions.same_name_recipes(cleaned, drop_null_names=False)
 
 
 def _history_rows(cleaned: DataFrame) -> DataFrame:

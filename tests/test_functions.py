@@ -86,3 +86,23 @@ def test_cleaning_matches_python_rules(spark, folder):
         assert r.date == brute.published(r.datePublished)
         for c in TEXT_FIELDS:
             assert r[f"clean_{c}"] == brute.clean(r[c]), (c, r[c])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_jvm_text_predicates_agree_with_cleaning(spark, folder):
+    from pantry.functions.text import cleans_to_null, may_contain_after_cleaning
+
+    feed = spark.read.parquet(f"{data_dir(folder)}/recipe_feed.parquet")
+    cols = []
+    for c in TEXT_FIELDS:
+        cols += [
+            clean_text(c).alias(f"clean_{c}"),
+            cleans_to_null(c).alias(f"null_{c}"),
+            may_contain_after_cleaning(c, "beef").alias(f"may_{c}"),
+        ]
+    for r in feed.select(*cols).collect():
+        for c in TEXT_FIELDS:
+            cleaned = r[f"clean_{c}"]
+            assert r[f"null_{c}"] == (cleaned is None)
+            if cleaned is not None and "beef" in cleaned:
+                assert r[f"may_{c}"]
