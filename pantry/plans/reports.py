@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pantry.functions.text import may_contain_after_cleaning
 from pantry.functions.times import wall_clock_literal
+from pantry.operators.cleaning import clean_recipes
 from pantry.operators import difficulty, terms
 from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed
 from pantry.plans.sql_restatements import TIMED_FEED_SQL, half_up_sql, label_sql
@@ -78,16 +80,26 @@ def validated_table_reload(
     return table.select("record_id", "executionDate", "totalCookTime", "ingredients")
 
 
+def term_candidates(spark: SparkSession, data_dir: str, term: str) -> DataFrame:
+    """Cleaned feed rows that may contain ``term``.
+
+    Rows that surely do not contain the term after cleaning are dropped on
+    the JVM first, so only the rest have their text decoded.
+    """
+    raw = read_table(spark, data_dir, "recipe_feed")
+    return clean_recipes(raw.where(may_contain_after_cleaning("ingredients", term)), DEFAULT_RUN_DATE)
+
+
 def difficulty_report_by_month(spark: SparkSession, data_dir: str, term: str = "beef") -> DataFrame:
     """The report per calendar month of arrival."""
-    rows = cleaned_feed(spark, data_dir)
+    rows = term_candidates(spark, data_dir, term)
     month = F.trunc(F.to_date("arrived_at"), "month").alias("arrival_month")
     return difficulty.difficulty_report_by(rows, [month], term)
 
 
 def difficulty_report_by_year(spark: SparkSession, data_dir: str, term: str = "beef") -> DataFrame:
     """The report per publication year; rows without a date are left out."""
-    rows = cleaned_feed(spark, data_dir).where(F.col("datePublished").isNotNull())
+    rows = term_candidates(spark, data_dir, term).where(F.col("datePublished").isNotNull())
     return difficulty.difficulty_report_by(rows, [F.year("datePublished").alias("year")], term)
 
 

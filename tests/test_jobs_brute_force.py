@@ -265,3 +265,16 @@ def test_term_share_by_year(spark, folder):
     for k, (n, total, pct) in want.items():
         assert got[k][:2] == (n, total)
         assert got[k][2] == pytest.approx(pct)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_report_by_year(spark, folder):
+    rows = _cleaned_py(_feed_rows(spark, folder))
+    groups = defaultdict(list)
+    for r in rows:
+        if r["date"] is not None and r["ingredients"] is not None and "beef" in r["ingredients"] and r["total"] != 0:
+            groups[(r["date"].year, brute.label(r["total"]))].append(r["total"])
+    want = {k: (round(sum(v) / len(v), 2), len(v)) for k, v in groups.items()}
+    got = {(r.year, r.difficulty): (r.avg_total_cooking_time, r.recipes)
+           for r in reports.difficulty_report_by_year(spark, data_dir(folder)).collect()}
+    assert got == want
