@@ -54,3 +54,10 @@ def label(total):
 
 def corrupt(row, fields):
     return all(row[f] is None or row[f] == "" for f in fields)
+
+
+def half_up(x, places):
+    """Round half up on the shortest decimal form, as the jobs specify."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))

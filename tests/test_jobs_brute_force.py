@@ -38,7 +38,7 @@ def _report(rows, term="beef"):
     for r in rows:
         if r["ingredients"] is not None and term.lower() in r["ingredients"] and r["total"] != 0:
             groups[brute.label(r["total"])].append(r["total"])
-    return {k: (round(sum(v) / len(v), 2), len(v)) for k, v in groups.items()}
+    return {k: (brute.half_up(sum(v) / len(v), 2), len(v)) for k, v in groups.items()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -69,7 +69,7 @@ def test_reports_and_filters(spark, folder):
             by_month[(r["arrived_at"].date().replace(day=1), brute.label(r["total"]))].append(r["total"])
     got_month = {(r.arrival_month, r.difficulty): (r.avg_total_cooking_time, r.recipes)
                  for r in reports.difficulty_report_by_month(spark, where).collect()}
-    assert got_month == {k: (round(sum(v) / len(v), 2), len(v)) for k, v in by_month.items()}
+    assert got_month == {k: (brute.half_up(sum(v) / len(v), 2), len(v)) for k, v in by_month.items()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -274,7 +274,7 @@ def test_report_by_year(spark, folder):
     for r in rows:
         if r["date"] is not None and r["ingredients"] is not None and "beef" in r["ingredients"] and r["total"] != 0:
             groups[(r["date"].year, brute.label(r["total"]))].append(r["total"])
-    want = {k: (round(sum(v) / len(v), 2), len(v)) for k, v in groups.items()}
+    want = {k: (brute.half_up(sum(v) / len(v), 2), len(v)) for k, v in groups.items()}
     got = {(r.year, r.difficulty): (r.avg_total_cooking_time, r.recipes)
            for r in reports.difficulty_report_by_year(spark, data_dir(folder)).collect()}
     assert got == want
