@@ -97,3 +97,17 @@ def test_failed_ingest_raises_and_keeps_old_report(spark):
     with pytest.raises(Exception):
         run_recipe_etl(spark, f"{root}/landing", f"{root}/ck", f"{root}/validated", bad, report, "2024-01-02")
     assert [tuple(r) for r in read_csv_report(spark, report).collect()] == [("hard", 80.0)]
+
+
+def test_command_line_job(spark):
+    from pantry.plans.etl_job import main
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    _write(f"{root}/landing", "a.jsonl", LINES)
+    args = []
+    for name in ("landing", "checkpoint", "validated", "quarantine", "report"):
+        args += [f"--{name}", f"{root}/{name}"]
+    main(args + ["--run-date", "2024-03-01", "--term", "BEEF"])
+    assert [tuple(r) for r in read_csv_report(spark, f"{root}/report").collect()] == [("hard", 80.0)]
+    dates = {r.executionDate for r in read_recipe_table(spark, f"{root}/validated").collect()}
+    assert dates == {dt.date(2024, 3, 1)}
