@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pantry.sources.storage import materialize
 
 
+def _shuffle_width(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def number_within_key(
     df: DataFrame, key: str, order_by: list[str], out: str = "version", partitions: int | None = None
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def number_within_key(
     Rows must be unique on (key, *order_by); the numbering follows that order.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_width(spark)
     cols = [key, *order_by]
     tagged = (
         df.repartitionByRange(n, *cols)
