@@ -48,6 +48,30 @@ def decode_html_entities(text: Column | str) -> Column:
     return F.when(has_ref, _decode_batch(F.when(has_ref, text))).otherwise(text)
 
 
+# The same decoder, flagged so that Catalyst keeps filters on its output
+# above it.  A filter on a deterministic UDF's output is pushed below the
+# projection with the UDF inlined, and the text is then decoded twice.
+_decode_batch_once = _decode_batch.asNondeterministic()
+
+
+def decode_html_entities_once(text: Column | str) -> Column:
+    """``decode_html_entities``, evaluated once even when a filter reads it.
+
+    Filters placed after it are not pushed below it, so callers apply their
+    cheap filters on raw columns first.
+    """
+    ship_package()
+    text = F.col(text) if isinstance(text, str) else text
+    has_ref = text.contains("&")
+    return F.when(has_ref, _decode_batch_once(F.when(has_ref, text))).otherwise(text)
+
+
+def clean_text_once(raw: Column | str) -> Column:
+    """``clean_text`` whose decoding runs once when its result is filtered."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.nullif(decode_html_entities_once(_squeezed_lower(raw)), F.lit(""))
+
+
 def _squeezed_lower(raw: Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(raw.cast("string")), " {2,}", ""))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions import clean_text, decode_html_entities, duration_minutes, published_date
-from pantry.functions.text import may_contain_after_cleaning
+from pantry.functions.text import clean_text_once, may_contain_after_cleaning
 from pantry.operators import cleaning, difficulty, validation
 from pantry.plans.sql_restatements import date_sql, label_sql, minutes_sql
 from pantry.schema import CLEANED_FIELDS, TEXT_FIELDS
@@ -111,13 +111,19 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredient_filter(spark: SparkSession, data_dir: str, term: str = "beef") -> DataFrame:
-    """Cleaned rows containing the term with a non-zero total time."""
+    """Cleaned rows containing the term with a non-zero total time.
+
+    The zero-time test and a JVM test that drops rows which cannot contain
+    the term run on the raw columns first; the remaining ingredients are
+    decoded once and matched exactly.
+    """
     raw = feed(spark, data_dir).select("record_id", "ingredients", "cookTime", "prepTime")
-    raw = raw.where(may_contain_after_cleaning("ingredients", term))
-    rows = raw.select(
-        "record_id",
-        clean_text("ingredients").alias("ingredients"),
-        (duration_minutes("cookTime") + duration_minutes("prepTime")).alias("totalCookTime"),
+    total = duration_minutes("cookTime") + duration_minutes("prepTime")
+    timed = raw.withColumn("totalCookTime", total).where(
+        (F.col("totalCookTime") != 0) & may_contain_after_cleaning("ingredients", term)
+    )
+    rows = timed.select(
+        "record_id", clean_text_once("ingredients").alias("ingredients"), "totalCookTime"
     )
     return difficulty.ingredient_filter(rows, term)
 
