@@ -106,3 +106,11 @@ def test_jvm_text_predicates_agree_with_cleaning(spark, folder):
             assert r[f"null_{c}"] == (cleaned is None)
             if cleaned is not None and "beef" in cleaned:
                 assert r[f"may_{c}"]
+
+
+def test_single_evaluation_cleaning_is_the_same_function(spark):
+    from pantry.functions.text import clean_text_once
+
+    feed = spark.read.parquet(f"{data_dir('odd')}/recipe_feed.parquet")
+    rows = feed.select(clean_text("ingredients").alias("a"), clean_text_once("ingredients").alias("b")).collect()
+    assert rows and all(r.a == r.b for r in rows)
