@@ -137,11 +137,3 @@ def bucket_slices(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice
         if b > a:
             yield int(of[a]), slice(a, b)
 
-
-def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which of ``values`` occur in an ascending array."""
-    if not len(sorted_values):
-        return np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return sorted_values[at] == values
-

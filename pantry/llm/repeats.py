@@ -12,10 +12,11 @@ The search goes in two steps:
    and find the windows that repeat.
 
 Each step sends hashes from the chunks to hash buckets, where one bucket at a
-time is sorted, and returns to each chunk the hashes that also occur elsewhere.
-A chunk sends each distinct hash once, so a passage that a third of all
-documents share adds one entry per chunk, not one per document.  No pairs of
-occurrences are formed.
+time is sorted, and returns two bits for each: does it occur in other chunks,
+and in an earlier place.  A chunk sends each distinct hash once, so a passage
+that a third of all documents share adds one entry per chunk, not one per
+document.  No pairs of occurrences are formed.  Whole texts are hashed with the
+anchors: where every copy goes, only the first of identical texts is extended.
 
 Windows are compared by 64-bit hashes; for N candidate windows a given window
 is wrongly taken for a repeat with a chance of about N / 2^64.
@@ -27,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,6 @@ from pantry.llm.chunks import (
     NO_ID,
     Chunk,
     bucket_slices,
-    contains,
     from_planes,
     pack,
     pack_sorted,
@@ -53,6 +54,7 @@ SEGMENT = 1 << 18
 # Text bytes per hash bucket: keeps a bucket's hashes to some tens of megabytes.
 BUCKET_BYTES = 8 << 20
 SENT = "bucket long, chunk_id long, hashes binary, owners binary"
+REPLY = "chunk_id long, bucket long, elsewhere binary, later binary"
 
 
 class Sequence(NamedTuple):
@@ -123,110 +125,116 @@ def marked(length: int, starts: np.ndarray, before: int, after: int) -> np.ndarr
     return np.cumsum(steps[:-1]) > 0
 
 
-def candidate_starts(seq: Sequence, search: Search, returned: np.ndarray) -> np.ndarray:
-    """Starts of the windows that hold a repeated anchor."""
-    anchors = anchor_starts(seq, search)
-    found = window_hashes(seq, search.width - search.cover[0] + 1, anchors)
-    values, inverse, counts = np.unique(found, return_inverse=True, return_counts=True)
-    repeated = (counts > 1) | contains(returned, values)
-    length = int(seq.ends[-1]) if len(seq.ends) else 0
-    near = marked(length, anchors[repeated[inverse]], search.cover[0] - 1, 1)
-    return inside(seq, np.flatnonzero(near), search.width)
+def anchor_hashes(chunk: Chunk, seq: Sequence, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Where the anchors start; their hashes, followed by one for each whole text."""
+    starts = anchor_starts(seq, search)
+    hashes = window_hashes(seq, search.width - search.cover[0] + 1, starts)
+    whole = np.fromiter(map(xxhash.xxh64_intdigest, chunk.texts()), np.uint64, len(chunk.ids))
+    return starts, np.concatenate([hashes, whole])
 
 
-def repeated_starts(seq: Sequence, search: Search, starts: np.ndarray, returned: np.ndarray) -> np.ndarray:
-    """Of the candidate starts, those of windows that repeat."""
-    hashes = window_hashes(seq, search.width, starts)
-    values, first, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    elsewhere = contains(returned, values)
-    if search.keep_first:
-        repeat = np.ones(len(starts), bool)
-        repeat[first] = elsewhere
-        return starts[repeat]
-    return starts[((counts > 1) | elsewhere)[inverse]]
-
-
-def _sent(chunk_id: int, chunk: Chunk, seq: Sequence, starts: np.ndarray, hashes: np.ndarray, buckets: int, owned: bool):
-    """One row per bucket: the chunk's distinct hashes and, if asked for, their first documents."""
-    values, first = np.unique(hashes, return_index=True)
+def owners_of(chunk: Chunk, seq: Sequence, starts: np.ndarray) -> np.ndarray:
     ids = np.array([NO_ID if i is None else i for i in chunk.ids], np.int64)
-    for bucket, part in bucket_slices(values, buckets):
-        owners = planes(ids[np.searchsorted(seq.ends, starts[first[part]], "right")]) if owned else None
-        yield bucket, chunk_id, pack_sorted(values[part]), owners
-
+    return ids[np.searchsorted(seq.ends, starts, "right")]
 
-def _frame(rows) -> pd.DataFrame:
-    return pd.DataFrame(list(rows), columns=["bucket", "chunk_id", "hashes", "owners"])
 
+def rows_to_send(chunk_id: int, hashes: np.ndarray, buckets: int, owner: Callable | None = None) -> pd.DataFrame:
+    """One row per bucket: the chunk's distinct hashes and, if asked for, the first document of each."""
+    values, first = np.unique(hashes, return_index=True)
+    rows = [
+        (bucket, chunk_id, pack_sorted(values[part]), planes(owner(first[part])) if owner else None)
+        for bucket, part in bucket_slices(values, buckets)
+    ]
+    return pd.DataFrame(rows, columns=["bucket", "chunk_id", "hashes", "owners"])
 
-def _send_anchors(pdfs, search: Search, buckets: int):
-    for pdf in pdfs:
-        for row in pdf.itertuples():
-            chunk = unpack(row)
-            seq = search.read(chunk)
-            starts = anchor_starts(seq, search)
-            hashes = window_hashes(seq, search.width - search.cover[0] + 1, starts)
-            yield _frame(_sent(row.chunk_id, chunk, seq, starts, hashes, buckets, owned=False))
 
+def answer_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sort one bucket and tell each chunk, hash by hash, what other chunks hold.
 
-def _send_windows(pdf: pd.DataFrame, back: pd.DataFrame, search: Search, buckets: int) -> pd.DataFrame:
-    rows = []
-    for row in pdf.itertuples():
-        chunk = unpack(row)
-        seq = search.read(chunk)
-        starts = candidate_starts(seq, search, returned(back))
-        hashes = window_hashes(seq, search.width, starts)
-        rows += _sent(row.chunk_id, chunk, seq, starts, hashes, buckets, owned=search.keep_first)
-    return _frame(rows)
-
-
-def _finish(pdf: pd.DataFrame, back: pd.DataFrame, search: Search, finish: Callable) -> pd.DataFrame:
-    done = []
-    for row in pdf.itertuples():
-        chunk = unpack(row)
-        seq = search.read(chunk)
-        starts = candidate_starts(seq, search, returned(back[~back["whole"]]))
-        starts = repeated_starts(seq, search, starts, returned(back[back["whole"]]))
-        done.append(finish(chunk, marked(int(seq.ends[-1]), starts, 0, search.width), seq.ends))
-    return pd.concat(done)
-
-
-def _shared(pdf: pd.DataFrame, keep_first: bool) -> pd.DataFrame:
-    """Sort one bucket; return to each chunk its hashes that other chunks hold too.
-
-    With ``keep_first``, the chunk whose document comes first gets none back.
+    Places are ordered by owner, if there are any, and then by chunk.
     """
+    pdf = pdf.sort_values("chunk_id")
     parts = [unpack_sorted(h) for h in pdf["hashes"]]
     hashes = np.concatenate(parts)
-    row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    if keep_first:
-        chunk = pdf["chunk_id"].to_numpy()[row]
-        order = np.lexsort((chunk, np.concatenate([from_planes(o) for o in pdf["owners"]]), hashes))
-    else:
+    if pdf["owners"].iloc[0] is None:
         order = np.argsort(hashes, kind="stable")
+    else:
+        order = np.lexsort((np.concatenate([from_planes(o) for o in pdf["owners"]]), hashes))
     same = hashes[order[1:]] == hashes[order[:-1]]
-    found = np.append(False, same) if keep_first else np.append(False, same) | np.append(same, False)
-    found = np.sort(order[found])
-    cuts = np.searchsorted(row[found], np.arange(len(parts) + 1))
-    out = [
-        (chunk_id, pack_sorted(hashes[found[a:b]]))
-        for chunk_id, a, b in zip(pdf["chunk_id"], cuts[:-1], cuts[1:], strict=True)
-        if b > a
+    later, elsewhere = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    later[order[1:]] = same
+    elsewhere[order[:-1]] = same
+    elsewhere |= later
+    ends = np.cumsum([len(p) for p in parts])
+    bits = [[np.packbits(x).tobytes() for x in np.split(flags, ends[:-1])] for flags in (elsewhere, later)]
+    return pd.DataFrame({"chunk_id": pdf["chunk_id"], "bucket": pdf["bucket"], "elsewhere": bits[0], "later": bits[1]})
+
+
+def answers(back: pd.DataFrame, values: np.ndarray, buckets: int, flag: str) -> np.ndarray:
+    """The returned bits, in the order of the distinct hashes that were sent."""
+    found = dict(zip(back["bucket"], back[flag], strict=True))
+    parts = [
+        np.unpackbits(np.frombuffer(found[bucket], np.uint8), count=part.stop - part.start)
+        for bucket, part in bucket_slices(values, buckets)
     ]
-    return pd.DataFrame(out, columns=["chunk_id", "hashes"])
+    return np.concatenate(parts).astype(bool) if parts else np.zeros(0, bool)
 
 
-def shared_hashes(sent: DataFrame, keep_first: bool) -> DataFrame:
-    found = sent.groupBy("bucket").applyInPandas(
-        lambda pdf: _shared(pdf, keep_first), "chunk_id long, hashes binary"
-    )
-    return found.withColumn("whole", F.lit(False))
+class Candidates(NamedTuple):
+    """Window starts to compare, and which documents have a copy of their whole text."""
+
+    starts: np.ndarray
+    copied: np.ndarray
+
+
+def candidates(chunk: Chunk, seq: Sequence, search: Search, back: pd.DataFrame, buckets: int) -> Candidates:
+    """Windows that hold a repeated anchor, outside later copies of whole texts."""
+    anchors, hashes = anchor_hashes(chunk, seq, search)
+    values, first, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    repeated = (counts > 1) | answers(back, values, buckets, "elsewhere")
+    length = int(seq.ends[-1])
+    near = marked(length, anchors[repeated[inverse[: len(anchors)]]], search.cover[0] - 1, 1)
+    whole = inverse[len(anchors) :]
+    if not search.keep_first:
+        not_first = first[whole] != np.arange(len(anchors), len(hashes))
+        not_first |= answers(back, values, buckets, "later")[whole]
+        near &= ~np.repeat(not_first, np.diff(seq.ends, prepend=0))
+    return Candidates(inside(seq, np.flatnonzero(near), search.width), repeated[whole])
 
 
-def returned(back: pd.DataFrame) -> np.ndarray:
-    """Ascending hashes that buckets returned to a chunk; they hold disjoint ranges."""
-    parts = [unpack_sorted(h) for h in back["hashes"]]
-    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+def _send_anchors(pdfs, search: Search, buckets: int):
+    for pdf in pdfs:
+        for row in pdf.itertuples():
+            chunk = unpack(row)
+            yield rows_to_send(row.chunk_id, anchor_hashes(chunk, search.read(chunk), search)[1], buckets)
+
+
+def _send_windows(pdf: pd.DataFrame, back: pd.DataFrame, search: Search, buckets: int) -> pd.DataFrame:
+    row = next(pdf.itertuples())
+    chunk = unpack(row)
+    seq = search.read(chunk)
+    starts = candidates(chunk, seq, search, back, buckets).starts
+    owner = (lambda first: owners_of(chunk, seq, starts[first])) if search.keep_first else None
+    return rows_to_send(row.chunk_id, window_hashes(seq, search.width, starts), buckets, owner)
+
+
+def _finish(pdf: pd.DataFrame, back: pd.DataFrame, search: Search, buckets: int, finish: Callable) -> pd.DataFrame:
+    chunk = unpack(next(pdf.itertuples()))
+    seq = search.read(chunk)
+    starts, copied = candidates(chunk, seq, search, back[~back["whole"]], buckets)
+    hashes = window_hashes(seq, search.width, starts)
+    values, first, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    back = back[back["whole"]]
+    if search.keep_first:
+        repeat = np.ones(len(starts), bool)
+        repeat[first] = answers(back, values, buckets, "later")
+    else:
+        repeat = ((counts > 1) | answers(back, values, buckets, "elsewhere"))[inverse]
+    covered = marked(int(seq.ends[-1]), starts[repeat], 0, search.width)
+    if not search.keep_first:
+        sizes = np.diff(seq.ends, prepend=0)
+        covered |= np.repeat(copied & (sizes >= search.width), sizes)
+    return finish(chunk, covered, seq.ends)
 
 
 def bucket_count(chunks: DataFrame) -> int:
@@ -245,13 +253,14 @@ def map_chunks(docs: DataFrame, search: Search, finish: Callable, schema: str) -
     buckets = bucket_count(chunks)
     by_chunk = chunks.groupBy("chunk_id")
     anchors = chunks.mapInPandas(partial(_send_anchors, search=search, buckets=buckets), SENT)
-    anchors = materialize(shared_hashes(anchors, False), "repeated-anchors")
+    anchors = materialize(anchors.groupBy("bucket").applyInPandas(answer_bucket, REPLY), "repeated-anchors")
     windows = by_chunk.cogroup(anchors.groupBy("chunk_id")).applyInPandas(
         lambda pdf, back: _send_windows(pdf, back, search, buckets), SENT
     )
-    windows = shared_hashes(windows, search.keep_first).withColumn("whole", F.lit(True))
-    return by_chunk.cogroup(anchors.unionByName(windows).groupBy("chunk_id")).applyInPandas(
-        lambda pdf, back: _finish(pdf, back, search, finish), schema
+    windows = windows.groupBy("bucket").applyInPandas(answer_bucket, REPLY)
+    back = anchors.withColumn("whole", F.lit(False)).unionByName(windows.withColumn("whole", F.lit(True)))
+    return by_chunk.cogroup(back.groupBy("chunk_id")).applyInPandas(
+        lambda pdf, back: _finish(pdf, back, search, buckets, finish), schema
     )
 
 

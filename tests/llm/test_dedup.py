@@ -52,7 +52,9 @@ def made_up_docs():
         for _ in range(rng.randint(1, 4)):
             parts += draw(rng.randint(0, 60)) + (rng.choice(shared) if rng.random() < 0.6 else [])
         docs.append((i, rng.choice([" ", "\n", "\t "]).join(parts)))
-    docs += [(60, None), (61, ""), (62, "  \n"), (63, "one"), (64, docs[3][1]), (65, docs[3][1]), (66, "x " * 90)]
+    long_text = " ".join(draw(150))
+    docs += [(60, None), (61, ""), (62, "  \n"), (63, "one"), (64, long_text), (65, long_text), (66, "x " * 90)]
+    docs += [(68, long_text), (69, long_text[:-3] + " end"), (70, docs[0][1])]
     docs.append((67, "a b c " + " ".join(shared[4]) + " " + " ".join(shared[4])))
     rng.shuffle(docs)
     return docs
