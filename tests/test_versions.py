@@ -203,3 +203,12 @@ def test_merge_rewrites_only_touched_buckets(spark):
     assert rows == {"https://r.test/0": (0, 1), "https://r.test/1": (10, 2), "https://r.test/2": (2, 1)}
     table.merge(newer)
     assert {r.url: (r.record_id, r.versions) for r in table.read().collect()} == rows
+
+
+def test_long_chain_is_one_component(spark):
+    """Links run from record to record, with the smallest id at the far end."""
+    n = 700
+    edges = spark.createDataFrame([(n - i, n - i - 1) for i in range(n)], "src long, dst long")
+    nodes = spark.range(n + 3).withColumnRenamed("id", "record_id")
+    rows = connected_components(nodes, edges).collect()
+    assert {r.record_id: r.cluster_id for r in rows} == {i: 0 if i <= n else i for i in range(n + 3)}
