@@ -32,8 +32,8 @@ from pantry.sources.tables import read_table
 SAMPLE_DOCS = 2000
 THRESHOLD = 0.3
 STEM_LETTERS = (3, 4, 5, 6)
-# Likelihood ratio above which a cue is no chance find, among a million candidates.
-LEAST_RATIO = 30.0
+# Likelihood ratio above which a cue is no chance find (about one in 5,000).
+LEAST_RATIO = 14.0
 # Part of a cue's finds that must lie in toxic documents.
 LEAST_SHARE = 0.9
 SEQUENCE = 64
