@@ -36,7 +36,7 @@ def _keep(chunk: Chunk, covered: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     rows, start = [], 0
     for doc_id, rest, text, end in zip(chunk.ids, chunk.rest, chunk.texts(), ends.tolist(), strict=True):
         mask, words = covered[start:end], text.split()
-        kept = b" ".join(compress(words, ~mask)).decode()
+        kept = (b" ".join(compress(words, ~mask)) if mask.any() else text).decode()
         removed = [{"start": a, "end": b} for a, b in runs(mask).tolist()]
         rows.append((doc_id, kept, rest, len(words), int(mask.sum()), removed))
         start = end
@@ -45,7 +45,10 @@ def _keep(chunk: Chunk, covered: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with ``text`` reduced to the words that stay, joined by one space.
+    """``docs`` with ``text`` reduced to the words that stay.
+
+    They are joined by one space; a text that loses nothing stays as it is, and
+    NULL becomes empty.
 
     Adds n_words (before), n_removed and the removed runs as word positions.
     ``window`` must be at least 13, the period of the difference cover.
@@ -57,6 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many repeat earlier text, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
     )

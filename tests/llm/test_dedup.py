@@ -64,7 +64,7 @@ def test_repeated_passages_match_brute_force(spark, made_up_docs):
     df = spark.createDataFrame(made_up_docs, "doc_id long, text string").repartition(5)
     rows = substring_dedup.remove_repeated_passages(df).orderBy("doc_id").collect()
     expected = brute_words(made_up_docs, 20)
-    assert [r.text.split(" ") if r.text else [] for r in rows] == expected
+    assert [[w.decode() for w in r.text.encode().split()] for r in rows] == expected
     assert sum(r.n_removed for r in rows) > 500
     assert all(r.n_removed == sum(s.end - s.start for s in r.removed) for r in rows)
 
@@ -89,10 +89,10 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_digests_over_the_table(spark, tmp_path):
-    docs = [(1, "a b"), (2, None)]
+    docs = [(1, " a \n\tb\r"), (2, None)]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     words = {r.doc_id: r for r in substring_dedup.repeated_passages(spark, str(tmp_path)).collect()}
     assert words[1].kept_sha256 == hashlib.sha256(b"a b").hexdigest()
     assert (words[2].n_words, words[2].kept_sha256) == (0, hashlib.sha256(b"").hexdigest())
     strings = {r.doc_id: r for r in suffix_dedup.repeated_strings(spark, str(tmp_path)).collect()}
-    assert (strings[1].n_bytes, strings[1].n_spans) == (3, 0)
+    assert (strings[1].n_bytes, strings[1].n_spans) == (7, 0)
