@@ -11,13 +11,14 @@ look alike, so a run of them is one power of the transition matrix, and the
 work follows the number of cues.  The score is the chance that any cue token is
 toxic, taking tokens one by one; the offending spans come with it.
 
-The model is fitted on at most ``SAMPLE_DOCS`` labelled documents of each kind,
-chosen by a hash of their ids.  Everything else runs over all documents.
+The model is fitted on at most ``SAMPLE_DOCS`` toxic documents and
+``OTHERS_EACH`` times as many others, chosen by a hash of their ids.  Everything else runs over all documents.
 """
 
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import exp, log
 from typing import NamedTuple
 
@@ -30,14 +31,16 @@ from pantry.llm.batches import extended, slices
 from pantry.sources.tables import read_table
 
 SAMPLE_DOCS = 2000
+# Documents that aren't toxic for each toxic one, to show which words are common.
+OTHERS_EACH = 3
 THRESHOLD = 0.3
 STEM_LETTERS = (3, 4, 5, 6)
-# Likelihood ratio above which a cue is no chance find (about one in 5,000).
-LEAST_RATIO = 14.0
+# Likelihood ratio above which a cue is no chance find (about one in 100,000).
+LEAST_RATIO = 20.0
 # Part of a cue's finds that must lie in toxic documents.
 LEAST_SHARE = 0.9
 SEQUENCE = 64
-STEPS = 80
+STEPS = 40
 CACHED_WORDS = 1 << 19
 
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +57,7 @@ class Field(NamedTuple):
     pairs: np.ndarray
 
 
+@lru_cache(1 << 16)
 def cues_of(token: str) -> list[str]:
     """The word of a token without case and outer punctuation, and the word's beginnings."""
     word = EDGES.sub("", token.lower())
@@ -123,7 +127,8 @@ def fit(texts: list[str], toxic: list[int]) -> Field:
     where, which, labels = [], [], []
     for text, label in zip(texts, toxic, strict=True):
         tokens = TOKEN.findall(text)
-        held = [[number[c] for c in cues_of(t) if c in number] for t in tokens]
+        told = {t: [number[c] for c in cues_of(t) if c in number] for t in set(tokens)}
+        held = [told[t] for t in tokens]
         for low in range(0, len(tokens) - SEQUENCE + 1, SEQUENCE):
             part = held[low : low + SEQUENCE]
             # Sequences without any cue say nothing about cues; one in 32 is enough for the bias.
@@ -197,13 +202,16 @@ class Tagger:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> Field:
-    """Fit on up to ``most`` toxic and as many other documents with a label.
+    """Fit on up to ``most`` toxic and ``OTHERS_EACH`` times as many other documents with a label.
 
     ``labels`` holds doc_id and toxic (0 or 1); of repeated rows the larger counts.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for t in (0, 1)]
-    # At most 2 * most rows of two numbers.
+    chosen = [
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+        for label, limit in ((1, most), (0, OTHERS_EACH * most))
+    ]
+    # Some thousand rows of two numbers.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     return fit([r.text or "" for r in rows], [int(r.toxic) for r in rows])
