@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A well-formed duration: 'P', optional days, then optionally 'T' with hours,
 # minutes and seconds in that order; upper case, no sign, no fraction.
-ISO_DURATION_PATTERN = r"^P([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?$"
+ISO_DURATION_PATTERN = r"^P([0-9]+D)?(T([0-9]+H)?([0-9]+M)?([0-9]+S)?)?\z"
 
 
 INT_MAX = 2147483647

@@ -116,7 +116,7 @@ def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> Dat
     peak_year, peak_rows = _peak(F.col("year"), F.col("n"))
     total = F.sum("n")
     return by_year.agg(
-        F.sum("all").alias("rows"),
+        F.coalesce(F.sum("all"), F.lit(0)).alias("rows"),
         _pct(F.sum("zero"), total).alias("zero_time_pct"),
         _pct(F.sum("term"), total).alias("term_pct"),
         peak_year.alias("peak_year"),

@@ -8,7 +8,7 @@ from pantry.functions.text import ENTITY_REFERENCE_PATTERN
 from pantry.schema import DURATION_FIELDS, RAW_FIELDS, TEXT_FIELDS
 
 # Characters a blank value is made of: space, tab, CR, LF and no-break space.
-BLANK_PATTERN = "^[ \\t\\r\\n\\u00A0]+$"
+BLANK_PATTERN = "^[ \\t\\r\\n\\u00A0]+\\z"
 
 
 def _long_form(raw: DataFrame, fields, extra=()) -> DataFrame:

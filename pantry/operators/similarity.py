@@ -7,8 +7,8 @@ of Massive Datasets", ch. 3): each distinct token set gets ``bands * rows``
 min-hashes, and two sets become candidates when all min-hashes of some band
 agree.  Every candidate is then
 checked with its exact Jaccard index, so no listed pair is below the
-threshold.  With 30 bands of 8 rows a pair at Jaccard 0.8 is found with
-probability 1 - (1 - 0.8^8)^30 > 0.99.
+threshold.  Bands and rows are chosen by the threshold: at 0.8, with 31 bands
+of 8 rows, a pair is found with probability 1 - (1 - 0.8^8)^31 > 0.99.
 
 Identical token sets are merged before hashing, so a set shared by many urls
 is hashed once; its url pairs all have Jaccard 1 and are listed from the
@@ -16,6 +16,7 @@ is hashed once; its url pairs all have Jaccard 1 and are listed from the
 """
 
 import random
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -88,10 +89,25 @@ def jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def banding(threshold: float) -> tuple[int, int]:
+    """Bands and rows that find a pair at the threshold with a chance of 99.6%.
+
+    More rows make a band more selective; their number falls with the
+    threshold so that one band matches with a chance of at least 16%.
+    """
+    rows = min(8, max(1, int(log(0.16) / log(min(threshold, 0.99)))))
+    return ceil(log(0.004) / log(1 - min(threshold, 0.99) ** rows)), rows
+
+
 def near_duplicate_recipes(
-    current: DataFrame, threshold: float = 0.8, bands: int = 30, rows: int = 8
+    current: DataFrame, threshold: float = 0.8, bands: int | None = None, rows: int | None = None
 ) -> DataFrame:
-    """Pairs (url_a < url_b) whose ingredient token sets have Jaccard >= threshold."""
+    """Pairs (url_a < url_b) whose ingredient token sets have Jaccard >= threshold.
+
+    Bands and rows follow from the threshold unless both are given.
+    """
+    if bands is None or rows is None:
+        bands, rows = banding(threshold)
     # The (url, set) table feeds the hashing and both url expansions; write
     # it once so the current state is not recomputed for each use.
     members = materialize(token_sets(current), "token-sets")

@@ -28,8 +28,9 @@ def ingest_stage(
     validated: str,
     quarantine: str,
     run_date: dt.date | str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    run_ingest(spark, landing, checkpoint, validated, quarantine, run_date)
+    run_ingest(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger)
 
 
 def report_stage(spark: SparkSession, validated: str, report: str, term: str = "beef") -> DataFrame:
@@ -45,9 +46,10 @@ def run_recipe_etl(
     report: str,
     run_date: dt.date | str | None = None,
     term: str = "beef",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Both stages in order; returns the CSV report as read back."""
-    ingest_stage(spark, landing, checkpoint, validated, quarantine, run_date)
+    ingest_stage(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger)
     return report_stage(spark, validated, report, term)
 
 
@@ -57,13 +59,14 @@ def main(argv=None) -> None:
         parser.add_argument(f"--{name}", required=True)
     parser.add_argument("--run-date", default=None)
     parser.add_argument("--term", default="beef")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None, help="split a large run into batches")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName("recipe-etl").config("spark.ui.enabled", "false").getOrCreate()
     )
     report = run_recipe_etl(
         spark, args.landing, args.checkpoint, args.validated, args.quarantine,
-        args.report, args.run_date, args.term,
+        args.report, args.run_date, args.term, args.max_files_per_trigger,
     )
     report.show(truncate=False)
 

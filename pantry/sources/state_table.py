@@ -38,7 +38,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 SEEN_SCHEMA = "url string, record_id long, v long, bucket int"
-MANIFEST_SCHEMA = "bucket int, gen long, v long"
+MANIFEST_SCHEMA = "bucket int, gen long, buckets int, v long"
 
 
 class CurrentStateTable:
@@ -47,7 +47,14 @@ class CurrentStateTable:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = int(buckets)
+        self.buckets = self._stored_buckets() or int(buckets)
+
+    def _stored_buckets(self) -> int | None:
+        """The bucket count that an existing table was made with; it never changes."""
+        manifest = f"{self.path}/manifest"
+        if not path_exists(self.spark, manifest):
+            return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).agg(F.max("buckets")).first()[0]
 
     def bucket_of(self, url: str = "url"):
         return F.pmod(F.xxhash64(F.col(url)), F.lit(self.buckets)).cast("int")
@@ -122,7 +129,7 @@ class CurrentStateTable:
         )
         generations.update({b: new_version for b in touched})
         manifest = self.spark.createDataFrame(
-            [(b, g) for b, g in sorted(generations.items())], "bucket int, gen long"
+            [(b, g, self.buckets) for b, g in sorted(generations.items())], "bucket int, gen long, buckets int"
         )
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={new_version}")
         return new_version

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions import duration_minutes
-from pantry.functions.times import event_time, wall_clock
+from pantry.functions.times import event_time, wall_clock, wall_clock_literal
 from pantry.operators.cleaning import clean_recipes
 from pantry.operators.difficulty import difficulty_label, ingredient_filter
 from pantry.sources.state_table import CurrentStateTable
 from pantry.sources.storage import path_exists
+from pantry.streaming.ingest import NO_AGE_LIMIT
 
 
 def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -19,6 +20,7 @@ def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_tri
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", int(max_files_per_trigger))
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(source)
     )
 
@@ -121,7 +123,7 @@ def closed_and_open_windows(spark: SparkSession, table: str, source: str, schema
     last_end = closed.agg(F.max("window_end")).first()[0]
     rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(source)
     if last_end is not None:
-        rows = rows.where(F.col("arrived_at") >= F.lit(last_end))
+        rows = rows.where(F.col("arrived_at") >= wall_clock_literal(last_end))
     open_windows = (
         rows.groupBy(F.window("arrived_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -12,6 +12,7 @@ partitions, so it adds no duplicate rows.  Any failure raises.
 """
 
 import datetime as dt
+import zlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,23 @@ from pantry.operators.cleaning import clean_recipes
 from pantry.operators.feed_checks import parse_recipe_line
 from pantry.operators.validation import is_corrupt
 from pantry.sources.recipe_tables import CORRUPT_RECORD, write_recipe_rows
+from pantry.sources.storage import path_exists
+
+
+# Spark's file streams skip files older than a week unless told otherwise.
+NO_AGE_LIMIT = "36500d"
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of delivered lines from every file under ``landing``."""
+    """Stream of delivered lines from every file under ``landing``.
+
+    Files count as new however old their modification time is.  The checkpoint
+    therefore keeps the path of every file ever read.
+    """
     reader = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NO_AGE_LIMIT)
         .option("lineSep", "\n")
     )
     if max_files_per_trigger:
@@ -46,12 +57,37 @@ def route_lines(lines: DataFrame, run_date: dt.date | str | None = None) -> Data
     ).drop("line")
 
 
-def write_routed_batch(batch: DataFrame, batch_id: int, validated: str, quarantine: str) -> None:
+def first_run_date(batch: DataFrame, batch_id: int, checkpoint: str, run_date: dt.date | str) -> DataFrame:
+    """The batch stamped with the run date of its first attempt.
+
+    That date is saved beside the checkpoint before anything is written, so a
+    batch replayed by a later run replaces its own rows.
+    """
+    saved = f"{checkpoint.rstrip('/')}/run-dates/batch={batch_id}"
+    spark = batch.sparkSession
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        date = F.lit(str(run_date)).cast("date").alias("executionDate")
+        spark.range(1).select(date).write.mode("overwrite").parquet(saved)
+    date = spark.read.schema("executionDate date").parquet(saved).first()[0]
+    return batch.withColumn("executionDate", F.lit(date))
+
+
+def stream_batch_id(checkpoint: str, batch_id: int) -> int:
+    """A partition number of this stream's own: several feeds may write to one table."""
+    return zlib.crc32(checkpoint.rstrip("/").encode()) >> 1 << 32 | batch_id
+
+
+def write_routed_batch(
+    batch: DataFrame, batch_id: int, validated: str, quarantine: str, checkpoint: str, run_date: dt.date | str | None = None
+) -> None:
     """Write one micro-batch to the quarantine and validated tables."""
+    if run_date is not None:
+        batch = first_run_date(batch, batch_id, checkpoint, run_date)
     batch.persist()
     try:
-        write_recipe_rows(batch.where(F.col("_quarantined")), quarantine, batch_id)
-        write_recipe_rows(batch.where(~F.col("_quarantined")), validated, batch_id)
+        own_id = stream_batch_id(checkpoint, batch_id)
+        write_recipe_rows(batch.where(F.col("_quarantined")), quarantine, own_id)
+        write_recipe_rows(batch.where(~F.col("_quarantined")), validated, own_id)
     finally:
         batch.unpersist()
 
@@ -73,7 +109,9 @@ def run_ingest(
     rows = route_lines(read_landing(spark, landing, max_files_per_trigger), run_date)
     query = (
         rows.writeStream.foreachBatch(
-            partial(write_routed_batch, validated=validated, quarantine=quarantine)
+            partial(
+                write_routed_batch, validated=validated, quarantine=quarantine, checkpoint=checkpoint, run_date=run_date
+            )
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

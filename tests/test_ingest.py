@@ -75,10 +75,32 @@ def test_ingest_routes_reruns_and_picks_up_new_files(spark):
 def test_replayed_batch_adds_no_rows(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     lines = spark.createDataFrame([(x,) for x in LINES], "line string")
-    batch = route_lines(lines, "2024-01-01")
-    for _ in range(2):
-        write_routed_batch(batch, 7, f"{root}/validated", f"{root}/quarantine")
-    assert _tables(spark, root).count() == 10
+    for run_date in ("2024-01-01", "2024-01-01", "2024-01-02"):
+        batch = route_lines(lines, run_date)
+        write_routed_batch(batch, 7, f"{root}/validated", f"{root}/quarantine", f"{root}/ck", run_date)
+    rows = _tables(spark, root).collect()
+    assert len(rows) == 10
+    assert {r.executionDate for r in rows} == {dt.date(2024, 1, 1)}
+
+
+def test_old_files_are_read_however_late_they_arrive(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    _write(f"{root}/landing", "a.jsonl", ['{"name": "a"}'])
+    _run(spark, root, "2024-01-01")
+    _write(f"{root}/landing", "b.jsonl", ['{"name": "b"}'])
+    long_ago = os.path.getmtime(f"{root}/landing/a.jsonl") - 60 * 86400
+    os.utime(f"{root}/landing/b.jsonl", (long_ago, long_ago))
+    _run(spark, root, "2024-01-02")
+    assert {r.name for r in _tables(spark, root).collect()} == {"a", "b"}
+
+
+def test_two_feeds_share_a_table(spark):
+    root = tempfile.mkdtemp(prefix="feeds-")
+    for feed in ("one", "two"):
+        _write(f"{root}/{feed}", "a.jsonl", ['{"name": "%s"}' % feed, "{broken"])
+        run_ingest(spark, f"{root}/{feed}", f"{root}/ck-{feed}", f"{root}/validated", f"{root}/quarantine", "2024-01-01")
+    rows = _tables(spark, root).collect()
+    assert sorted(r.name or "" for r in rows) == ["", "", "one", "two"]
 
 
 def test_failed_ingest_raises_and_keeps_old_report(spark):

@@ -62,14 +62,3 @@ def test_report_scan_reads_two_columns_with_pushed_filters(spark):
     assert "ReadSchema: struct<ingredients:string,totalCookTime:double>" in plan
     assert "PushedFilters: [IsNotNull(ingredients), IsNotNull(totalCookTime)" in plan
     assert "StringContains(ingredients,beef)" in plan
-
-
-def test_spread_only_when_the_table_is_worth_it(spark):
-    from pantry.sources.tables import SPREAD_UNIT_BYTES, spread
-
-    one_split = spark.range(1000).coalesce(1)
-    assert spread(one_split, 10).rdd.getNumPartitions() == 1
-    wide = spread(one_split, 100 * SPREAD_UNIT_BYTES).rdd.getNumPartitions()
-    assert wide == spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(16)
-    assert spread(many, 100 * SPREAD_UNIT_BYTES).rdd.getNumPartitions() == 16

@@ -118,8 +118,7 @@ def test_near_duplicates_against_all_pairs(spark):
     assert want, "the check needs pairs above the threshold"
     for pair, j in got.items():
         assert pair in want and j == pytest.approx(want[pair])
-    # At 0.5 the banding finds each pair with probability 1-(1-0.5^8)^30 ~ 0.11,
-    # so recall is checked at the configured threshold with a looser band.
+    assert len(got) >= 0.95 * len(want)
     got_loose = similarity.near_duplicate_recipes(state, threshold, bands=40, rows=2).collect()
     found = {(r.url_a, r.url_b) for r in got_loose}
     assert len(found & set(want)) >= 0.95 * len(want)
@@ -210,5 +209,16 @@ def test_long_chain_is_one_component(spark):
     n = 700
     edges = spark.createDataFrame([(n - i, n - i - 1) for i in range(n)], "src long, dst long")
     nodes = spark.range(n + 3).withColumnRenamed("id", "record_id")
-    rows = connected_components(nodes, edges).collect()
+    rows = components.connected_components(nodes, edges).collect()
     assert {r.record_id: r.cluster_id for r in rows} == {i: 0 if i <= n else i for i in range(n + 3)}
+
+
+def test_a_reopened_state_table_keeps_its_buckets(spark):
+    state = _cleaned(spark, "sf0.001").where("url is not null")
+    path = new_work_dir(spark, "state")
+    CurrentStateTable(spark, path, buckets=8).merge(state)
+    reopened = CurrentStateTable(spark, path, buckets=16)
+    urls = reopened.read().count()
+    reopened.merge(state)
+    assert reopened.buckets == 8
+    assert CurrentStateTable(spark, path).read().count() == urls == reopened.read().select("url").distinct().count()
