@@ -1,15 +1,10 @@
-"""Matching many ingredient terms in one pass over the recipes.
+"""Matching the requested ingredient terms in one pass over the recipes.
 
 A term matches a recipe when the term, lower-cased but not trimmed or
-normalised, is a literal substring of the cleaned ingredients.  Two ways of
-matching are used, chosen by the number of distinct terms:
-
-* up to ``MAX_INLINE_TERMS`` distinct terms, each row is tested against every
-  term with JVM-side ``contains`` expressions; the terms are read to the
-  driver only after their count has been checked, and no join is needed;
-* beyond that, the ingredients are cut into their distinct substrings of each
-  term length and equi-joined with the terms, which is exact for any number
-  of terms.
+normalised, is a literal substring of the cleaned ingredients.  The table of
+requested terms is small: its distinct terms become one array literal, and each
+row keeps those that its ingredients contain.  No join with the recipes is
+needed, and the same plan serves any number of terms.
 """
 
 from pyspark.sql import DataFrame
@@ -18,116 +13,51 @@ from pyspark.sql import functions as F
 
 from pantry.operators.difficulty import difficulty_label
 
-MAX_INLINE_TERMS = 1024
-
-# Marks the row itself in the exploded match list, so one aggregation yields
-# both the per-term counts and the total row count.
-_ALL_ROWS = -1
 
+def _match(rows: DataFrame, search_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` once for each ``needle`` they contain and once with NULL, and the terms with their needle.
 
-def _needles(search_terms: DataFrame) -> DataFrame:
-    """Requested terms with a non-NULL term and their lower-cased form."""
-    return search_terms.where(F.col("term").isNotNull()).select(
+    The NULL rows let one aggregation yield both the counts per term and those of all rows.
+    """
+    terms = search_terms.where(F.col("term").isNotNull()).select(
         "term_id", "term", F.lower(F.col("term")).alias("needle")
     )
+    needles = F.array(*[F.lit(r.needle) for r in terms.select("needle").distinct().collect()])
+    found = F.filter(needles.cast("array<string>"), lambda needle: F.col("ingredients").contains(needle))
+    row_itself = F.array(F.lit(None).cast("string"))
+    return rows.withColumn("needle", F.explode(F.concat(row_itself, found))), terms
 
 
-def _inline_matches(rows: DataFrame, needle_list) -> DataFrame:
-    """Explode each row into the indexes of the needles it contains."""
-    tests = [
-        F.when(F.col("ingredients").contains(F.lit(n)), F.lit(i)) for i, n in enumerate(needle_list)
-    ]
-    found = F.filter(F.array(*tests), lambda x: x.isNotNull()) if tests else F.array().cast("array<int>")
-    marked = F.concat(F.array(F.lit(_ALL_ROWS)), found)
-    return rows.withColumn("needle_idx", F.explode(marked))
-
-
-def _cut(text, n: int):
-    """One-argument lambda for ``transform``: the length-n piece at a start."""
-    return lambda start: F.substring(text, start, n)
-
-
-def _substring_matches(rows: DataFrame, needles: DataFrame, lengths) -> DataFrame:
-    """Exact matching for large term lists via a substring equi-join.
-
-    Each row contributes its distinct substrings of every term length once,
-    so a (row, needle) pair is found at most once.
-    """
-    ing = F.col("ingredients")
-    pieces = []
-    for n in lengths:
-        if n == 0:
-            pieces.append(F.when(ing.isNotNull(), F.array(F.lit(""))).otherwise(F.array().cast("array<string>")))
-            continue
-        starts = F.when(
-            F.length(ing) >= n, F.sequence(F.lit(1), F.length(ing) - n + 1)
-        ).otherwise(F.array().cast("array<int>"))
-        pieces.append(F.transform(starts, _cut(ing, n)))
-    subs = F.array_distinct(F.flatten(F.array(*pieces))) if pieces else F.array().cast("array<string>")
-    exploded = rows.withColumn("needle", F.explode(subs))
-    idx = needles.select("needle").distinct().withColumn("needle_idx", F.xxhash64("needle"))
-    matched = exploded.join(idx, "needle").drop("needle")
-    own = rows.withColumn("needle_idx", F.lit(_ALL_ROWS).cast("long"))
-    return own.unionByName(matched)
-
-
-def _match(rows: DataFrame, search_terms: DataFrame, max_inline: int):
-    """(exploded rows with needle_idx, terms with needle_idx)."""
-    needles = _needles(search_terms)
-    distinct = needles.select("needle").distinct()
-    if distinct.count() <= max_inline:
-        needle_list = [r.needle for r in distinct.collect()]
-        index = needles.sparkSession.createDataFrame(
-            list(enumerate(needle_list)), "needle_idx long, needle string"
-        )
-        terms = needles.join(F.broadcast(index), "needle")
-        return _inline_matches(rows, needle_list), terms
-    lengths = [r.n for r in needles.select(F.length("needle").alias("n")).distinct().collect()]
-    terms = needles.withColumn("needle_idx", F.xxhash64("needle"))
-    return _substring_matches(rows, needles, lengths), terms
-
-
-def report_per_term(
-    cleaned: DataFrame, search_terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
-) -> DataFrame:
+def report_per_term(cleaned: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Difficulty report per requested term, one row per (term_id, difficulty)."""
     rows = cleaned.where(F.col("totalCookTime") != 0).select(
         "ingredients", "totalCookTime", difficulty_label("totalCookTime").alias("difficulty")
     )
-    matched, terms = _match(rows, search_terms, max_inline)
+    matched, terms = _match(rows, search_terms)
     per_needle = (
-        matched.where(F.col("needle_idx") != _ALL_ROWS)
-        .groupBy("needle_idx", "difficulty")
+        matched.where(F.col("needle").isNotNull())
+        .groupBy("needle", "difficulty")
         .agg(
             F.round(F.avg("totalCookTime"), 2).alias("avg_total_cooking_time"),
             F.count(F.lit(1)).alias("recipes"),
         )
     )
-    return terms.join(per_needle, "needle_idx").select(
+    return terms.join(per_needle, "needle").select(
         "term_id", "term", "difficulty", "avg_total_cooking_time", "recipes"
     )
 
 
-def term_match_counts(
-    cleaned: DataFrame, search_terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
-) -> DataFrame:
+def term_match_counts(cleaned: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Matching rows per requested term and their percentage of all rows."""
-    rows = cleaned.select("ingredients")
-    matched, terms = _match(rows, search_terms, max_inline)
-    counts = matched.groupBy("needle_idx").agg(F.count(F.lit(1)).alias("matches"))
-    # Every needle gets a count row, matched or not; the table has one row per
-    # distinct needle plus the all-rows marker, so spreading the total over it
-    # in one window partition is cheap.
-    keys = terms.select("needle_idx").union(
-        counts.sparkSession.range(1).select(F.lit(_ALL_ROWS).cast("long").alias("needle_idx"))
-    ).distinct()
-    full = keys.join(counts, "needle_idx", "left").withColumn(
-        "matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long")
+    matched, terms = _match(cleaned.select("ingredients"), search_terms)
+    # A zero for every term keeps those that nothing matches.
+    zeros = terms.select("needle", F.lit(0).alias("n"))
+    counts = matched.select("needle", F.lit(1).alias("n")).unionByName(zeros).groupBy("needle").agg(
+        F.sum("n").alias("matches")
     )
-    everything = Window.partitionBy()
-    all_rows = F.max(F.when(F.col("needle_idx") == _ALL_ROWS, F.col("matches"))).over(everything)
-    full = full.withColumn("all_rows", all_rows).where(F.col("needle_idx") != _ALL_ROWS)
-    return terms.join(full, "needle_idx").select(
+    # One row per distinct term, so a single window partition is cheap.
+    all_rows = F.max(F.when(F.col("needle").isNull(), F.col("matches"))).over(Window.partitionBy())
+    return terms.join(counts.withColumn("all_rows", all_rows), "needle").select(
         "term_id",
         "term",
         "matches",
@@ -135,9 +65,7 @@ def term_match_counts(
     )
 
 
-def term_share_by_year(
-    cleaned: DataFrame, search_terms: DataFrame, max_inline: int = MAX_INLINE_TERMS
-) -> DataFrame:
+def term_share_by_year(cleaned: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per requested term and publication year, matching rows and their share.
 
     Rows without a publication date are left out; a (term, year) with no
@@ -147,13 +75,11 @@ def term_share_by_year(
     dated = cleaned.where(F.col("datePublished").isNotNull()).select(
         "ingredients", F.year("datePublished").alias("year")
     )
-    matched, found = _match(dated, search_terms, max_inline)
-    counts = matched.groupBy("needle_idx", "year").agg(F.count(F.lit(1)).alias("n"))
-    year_rows = counts.where(F.col("needle_idx") == _ALL_ROWS).select(
-        "year", F.col("n").alias("year_rows")
-    )
-    per_term = counts.where(F.col("needle_idx") != _ALL_ROWS).join(year_rows, "year")
-    return found.join(per_term, "needle_idx").select(
+    matched, terms = _match(dated, search_terms)
+    counts = matched.groupBy("needle", "year").agg(F.count(F.lit(1)).alias("n"))
+    year_rows = counts.where(F.col("needle").isNull()).select("year", F.col("n").alias("year_rows"))
+    per_term = counts.where(F.col("needle").isNotNull()).join(year_rows, "year")
+    return terms.join(per_term, "needle").select(
         "term_id",
         "term",
         "year",

@@ -26,19 +26,24 @@ def _per_term_brute(cleaned, search):
 def test_report_per_term_matches_one_report_per_term(spark, folder):
     cleaned, search = _inputs(spark, folder)
     want = _per_term_brute(cleaned, search)
-    inline = {tuple(r) for r in terms.report_per_term(cleaned, search).collect()}
-    assert inline == want
-    # Forcing the substring-join path must give the same answer.
-    joined = {tuple(r) for r in terms.report_per_term(cleaned, search, max_inline=0).collect()}
-    assert joined == want
+    assert {tuple(r) for r in terms.report_per_term(cleaned, search).collect()} == want
 
 
-@pytest.mark.parametrize("max_inline", [terms.MAX_INLINE_TERMS, 0])
-def test_term_match_counts(spark, max_inline):
+def test_many_terms_and_none(spark):
+    cleaned = spark.createDataFrame([("salt, beef 1999",), (None,), ("",)], "ingredients string")
+    search = spark.range(3000).selectExpr("id as term_id", "string(id) as term")
+    got = {r.term_id: (r.matches, r.match_pct) for r in terms.term_match_counts(cleaned, search).collect()}
+    assert len(got) == 3000
+    assert {t for t, (n, _) in got.items() if n} == {1, 9, 19, 99, 199, 999, 1999}
+    assert got[1999] == (1, 33.33) and got[2] == (0, 0.0)
+    assert terms.term_match_counts(cleaned, search.limit(0)).count() == 0
+
+
+def test_term_match_counts(spark):
     cleaned, search = _inputs(spark, "odd")
     rows = cleaned.select("ingredients").collect()
     total = len(rows)
-    got = {r.term_id: (r.matches, r.match_pct) for r in terms.term_match_counts(cleaned, search, max_inline).collect()}
+    got = {r.term_id: (r.matches, r.match_pct) for r in terms.term_match_counts(cleaned, search).collect()}
     for t in search.where(F.col("term").isNotNull()).collect():
         needle = t.term.lower()
         n = sum(1 for r in rows if r.ingredients is not None and needle in r.ingredients)
