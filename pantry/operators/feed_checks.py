@@ -2,23 +2,22 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pantry.functions.json_lines import is_blank_line, is_json_object
+from pantry.functions.json_lines import is_blank_line, is_json_object, json_object
 from pantry.operators.validation import is_corrupt
 from pantry.schema import RAW_FIELDS, RAW_SCHEMA
 
 
-def parse_recipe_line(line: Column | str = "line") -> list[Column]:
-    """The nine raw fields read from one JSON line with the fixed schema.
+def with_recipe_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with the nine raw fields read from ``line`` with the fixed schema.
 
     Keys match case-sensitively and extra keys are ignored; a number, object
     or array where a string belongs is kept as its JSON text.  A line that is
     not exactly one complete JSON object gives nine NULLs.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(line, RAW_SCHEMA)
-    ok = is_json_object(line)
-    return [F.when(ok, parsed[c]).alias(c) for c in RAW_FIELDS]
+    parsed = lines.select("*", json_object("line", RAW_SCHEMA).alias("_recipe"))
+    return parsed.select(*lines.columns, "_recipe.*")
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -49,9 +48,12 @@ def unknown_json_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(variant_type: Column) -> Column:
+def _json_type(variant_type: Column, text: Column) -> Column:
+    # An object that repeats a key has no variant, here or within an array.
     return (
-        F.when(variant_type.isNull(), F.lit(None))
+        F.when(variant_type.isNull() & text.startswith("{"), "object")
+        .when(variant_type.isNull() & text.startswith("["), "array")
+        .when(variant_type.isNull(), F.lit(None))
         .when(variant_type.startswith("OBJECT"), "object")
         .when(variant_type.startswith("ARRAY"), "array")
         .when(variant_type == "BOOLEAN", "boolean")
@@ -62,18 +64,17 @@ def _json_type(variant_type: Column) -> Column:
 
 def json_type_mismatches(lines: DataFrame) -> DataFrame:
     """Recipe fields holding a number, object, array or boolean, per line."""
-    objects = _objects(lines).select(
+    variants = T.StructType([T.StructField(c, T.VariantType()) for c in RAW_FIELDS])
+    objects = non_blank(lines).select(
         "line_id",
-        F.try_parse_json("line").alias("v"),
-        F.from_json("line", RAW_SCHEMA).alias("parsed"),
+        json_object("line", variants).alias("v"),
+        json_object("line", RAW_SCHEMA).alias("parsed"),
     )
     checks = F.array(
         *[
             F.struct(
                 F.lit(c).alias("json_key"),
-                _json_type(
-                    F.schema_of_variant(F.try_variant_get("v", F.lit(f"$['{c}']"), "variant"))
-                ).alias("json_type"),
+                _json_type(F.schema_of_variant(F.col("v")[c]), F.col("parsed")[c]).alias("json_type"),
                 F.col("parsed")[c].alias("value_text"),
             )
             for c in RAW_FIELDS
@@ -88,9 +89,7 @@ def json_type_mismatches(lines: DataFrame) -> DataFrame:
 
 def routed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their nine fields and the quarantine decision."""
-    return non_blank(lines).select("*", *parse_recipe_line("line")).withColumn(
-        "quarantined", is_corrupt()
-    )
+    return with_recipe_fields(non_blank(lines)).withColumn("quarantined", is_corrupt())
 
 
 def quarantine_rate_by_file(lines: DataFrame) -> DataFrame:
@@ -99,8 +98,7 @@ def quarantine_rate_by_file(lines: DataFrame) -> DataFrame:
     Every file with a line is listed; a file of blank lines only has 0 lines
     and a NULL share.
     """
-    blank = is_blank_line("line")
-    routed = lines.select("source_file", blank.alias("blank"), *parse_recipe_line("line"))
+    routed = with_recipe_fields(lines.select("source_file", "line", is_blank_line("line").alias("blank")))
     out = routed.groupBy("source_file").agg(
         F.count_if(~F.col("blank")).alias("lines"),
         F.count_if(~F.col("blank") & is_corrupt()).alias("quarantined"),
@@ -119,10 +117,9 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     * ``empty_recipe_fields``: recipe keys are present but all NULL or empty.
     """
     known = F.array(*[F.lit(c) for c in RAW_FIELDS])
-    routed = non_blank(lines).select(
-        "source_file", is_json_object("line").alias("ok"),
-        F.json_object_keys("line").alias("keys"), *parse_recipe_line("line"),
-    ).where(is_corrupt())
+    routed = with_recipe_fields(non_blank(lines).select(
+        "source_file", "line", is_json_object("line").alias("ok"), F.json_object_keys("line").alias("keys")
+    )).where(is_corrupt())
     reason = (
         F.when(~F.col("ok"), "not_json_object")
         .when(~F.coalesce(F.arrays_overlap("keys", known), F.lit(False)), "no_recipe_fields")

@@ -9,11 +9,13 @@ distributed aggregation (per-class feature sums), scoring is a map over the
 records, and the model is a fixed-size matrix (classes x hashed features).
 """
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.difficulty import difficulty_label
@@ -23,8 +25,9 @@ LABELS = ("easy", "medium", "hard")
 
 
 def recipe_text(cleaned: DataFrame) -> DataFrame:
-    text = F.concat_ws(" ", "name", "ingredients", "recipeYield")
-    return cleaned.withColumn("text", text)
+    """``cleaned`` with a column ``text`` that joins the text fields it has."""
+    fields = [c for c in ("name", "ingredients", "recipeYield", "description") if c in cleaned.columns]
+    return cleaned.withColumn("text", F.concat_ws(" ", *fields))
 
 
 def _label_index():
@@ -32,14 +35,14 @@ def _label_index():
     return F.when(label == LABELS[0], 0.0).when(label == LABELS[1], 1.0).when(label == LABELS[2], 2.0)
 
 
-def fit_difficulty_model(known: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
-    """Fit on cleaned records whose total time is known (not 0)."""
+def fit_difficulty_model(known: DataFrame, num_features: int = 1 << 16, classifier=None) -> PipelineModel:
+    """Fit on cleaned records whose total time is known (not 0); naive Bayes unless told otherwise."""
     train = recipe_text(known).withColumn("label", _label_index())
     chain = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            NaiveBayes(modelType="multinomial", smoothing=1.0),
+            classifier or NaiveBayes(modelType="multinomial", smoothing=1.0),
         ]
     )
     return chain.fit(train)
@@ -70,3 +73,38 @@ def held_out_accuracy(known: DataFrame, test_fraction: float = 0.2, seed: int =
         F.avg((F.col("predicted_difficulty") == F.col("difficulty")).cast("double")).alias("accuracy"),
         F.avg((majority == F.col("difficulty")).cast("double")).alias("majority_accuracy"),
     )
+
+
+def cross_predictions(known: DataFrame, key: str, folds: int = 5) -> DataFrame:
+    """``known`` with ``difficulty`` and ``predicted``, by models that saw no row of the same ``key``.
+
+    Rows are dealt into folds by a hash of ``key``, and each fold is predicted
+    by a model fitted on the others.  If these hold no row, the prediction is
+    the first label.  Logistic regression is used here: it tells apart the
+    middle level, which naive Bayes mostly takes for one of its neighbours.
+    """
+    dealt = known.withColumn("difficulty", difficulty_label("totalCookTime")).withColumn(
+        "fold", F.pmod(F.xxhash64(key), F.lit(folds))
+    )
+    sizes = {r["fold"]: r["count"] for r in dealt.groupBy("fold").count().collect()}
+    parts = []
+    for fold in range(folds):
+        asked = dealt.where(F.col("fold") == fold)
+        if sum(n for other, n in sizes.items() if other != fold):
+            weighed = LogisticRegression(regParam=0.02, maxIter=30)
+            fitted = fit_difficulty_model(dealt.where(F.col("fold") != fold), classifier=weighed)
+            parts.append(predict_difficulty(fitted, asked).withColumnRenamed("predicted_difficulty", "predicted").drop("confidence"))
+        else:
+            parts.append(asked.withColumn("predicted", F.lit(LABELS[0])))
+    return reduce(DataFrame.unionByName, parts).drop("fold")
+
+
+def prediction_shares(predictions: DataFrame) -> DataFrame:
+    """Rows, share of right predictions and share of all rows, per difficulty and overall (NULL).
+
+    The largest ``share_of_rows`` of a single difficulty is what always giving
+    the commonest label would reach.
+    """
+    right = F.avg((F.col("predicted") == F.col("difficulty")).cast("double")).alias("share_right")
+    shares = predictions.rollup("difficulty").agg(F.count(F.lit(1)).alias("rows"), right)
+    return shares.withColumn("share_of_rows", F.col("rows") / F.max("rows").over(Window.partitionBy()))

@@ -29,8 +29,9 @@ def ingest_stage(
     quarantine: str,
     run_date: dt.date | str | None = None,
     max_files_per_trigger: int | None = None,
+    summary: str | None = None,
 ) -> None:
-    run_ingest(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger)
+    run_ingest(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger, summary)
 
 
 def report_stage(spark: SparkSession, validated: str, report: str, term: str = "beef") -> DataFrame:
@@ -47,9 +48,10 @@ def run_recipe_etl(
     run_date: dt.date | str | None = None,
     term: str = "beef",
     max_files_per_trigger: int | None = None,
+    summary: str | None = None,
 ) -> DataFrame:
     """Both stages in order; returns the CSV report as read back."""
-    ingest_stage(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger)
+    ingest_stage(spark, landing, checkpoint, validated, quarantine, run_date, max_files_per_trigger, summary)
     return report_stage(spark, validated, report, term)
 
 
@@ -60,13 +62,14 @@ def main(argv=None) -> None:
     parser.add_argument("--run-date", default=None)
     parser.add_argument("--term", default="beef")
     parser.add_argument("--max-files-per-trigger", type=int, default=None, help="split a large run into batches")
+    parser.add_argument("--summary", default=None, help="table that each run extends with its counts")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName("recipe-etl").config("spark.ui.enabled", "false").getOrCreate()
     )
     report = run_recipe_etl(
         spark, args.landing, args.checkpoint, args.validated, args.quarantine,
-        args.report, args.run_date, args.term, args.max_files_per_trigger,
+        args.report, args.run_date, args.term, args.max_files_per_trigger, args.summary,
     )
     report.show(truncate=False)
 

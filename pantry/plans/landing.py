@@ -1,9 +1,17 @@
 """Jobs over the landing manifest and the delivered feed."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pantry.functions.times import wall_clock_literal
 from pantry.operators import deliveries, repeats
+from pantry.operators.cleaning import clean_recipes
+from pantry.operators.validation import is_corrupt
 from pantry.plans.cleaning import feed
+from pantry.sources.recipe_tables import read_recipe_table, write_recipe_rows
 from pantry.sources.storage import new_work_dir
 from pantry.sources.tables import read_table
 
@@ -83,3 +91,34 @@ def dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = feed(spark, data_dir)
     repeats.dedup_feed(raw).write.mode("overwrite").parquet(path)
     return spark.read.schema(raw.schema).parquet(path)
+
+
+RECORD_ID = (T.StructField("record_id", T.LongType()),)
+
+
+def store_arrival_days(records: DataFrame, table: str) -> None:
+    """Replace the days of ``table`` on which ``records`` arrived; all other days stay.
+
+    Corrupt records are left out.  The new files take the place of the old ones
+    when all are written, so a job that fails on the way leaves the table as it was.
+    """
+    valid = clean_recipes(records.where(~is_corrupt()))
+    by_day = valid.withColumn("executionDate", F.col("arrived_at").cast("date"))
+    write_recipe_rows(by_day.repartitionByRange("executionDate", "record_id"), table, 0, RECORD_ID)
+
+
+def repair_arrival_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: dt.date = dt.date(2020, 1, 1),
+    last: dt.date = dt.date(2020, 12, 31),
+) -> DataFrame:
+    """Store the feed by arrival day, then store the days from ``first`` to ``last`` again without repeats."""
+    table = f"{new_work_dir(spark, 'arrival-days')}/validated"
+    records = feed(spark, data_dir)
+    store_arrival_days(records, table)
+    start, end = (dt.datetime.combine(d, dt.time()) for d in (first, last + dt.timedelta(days=1)))
+    arrived = F.col("arrived_at")
+    again = records.where((arrived >= wall_clock_literal(start)) & (arrived < wall_clock_literal(end)))
+    store_arrival_days(repeats.dedup_feed(again), table)
+    return read_recipe_table(spark, table, extra_fields=RECORD_ID).select("record_id", "executionDate", "url", "totalCookTime")

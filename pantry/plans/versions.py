@@ -5,15 +5,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.functions import norm_url
+from pantry.functions import is_blank_url, norm_url
 from pantry.functions.text import cleans_to_null
 from pantry.functions.times import wall_clock_literal
-from pantry.operators import cleaning, components, current, difficulty, model, similarity, versions
+from pantry.operators import (
+    cleaning, components, current, difficulty, difficulty_history, model, similarity, versions, word_index
+)
 from pantry.operators.quality import BLANK_PATTERN
 from pantry.operators.sequencing import number_within_key
 from pantry.plans.cleaning import DEFAULT_RUN_DATE, cleaned_feed, feed
 from pantry.sources.state_table import CurrentStateTable
 from pantry.sources.storage import new_work_dir
+from pantry.sources.tables import read_table
 
 # Arrival time that splits the archive into the delivered history and the
 # later deliveries that extend it.
@@ -158,3 +161,35 @@ def zero_time_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict_difficulty(fitted, missing).select(
         "record_id", "url", "name", "predicted_difficulty", "confidence"
     )
+
+
+def difficulty_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recipe card with a known time, and the difficulty that its text suggests.
+
+    No card is judged by a model that saw it or another card of the same url.
+    ``model.prediction_shares`` sums the result up.
+    """
+    cards = cleaning.clean_recipes(read_table(spark, data_dir, "recipe_cards"), DEFAULT_RUN_DATE)
+    key = F.when(~is_blank_url("url") & ~F.col("url").rlike(BLANK_PATTERN), F.concat(F.lit("url:"), "url"))
+    known = cards.where(F.col("totalCookTime") != 0).select(
+        "card_id", "totalCookTime", "name", "ingredients", "recipeYield", "description",
+        F.coalesce(key, F.concat(F.lit("card:"), F.col("card_id").cast("string"))).alias("key"),
+    )
+    return model.cross_predictions(known, "key").select("card_id", "difficulty", "predicted")
+
+
+def difficulty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recipes move between difficulty levels when they are changed."""
+    return difficulty_history.difficulty_transitions(cleaned_feed(spark, data_dir))
+
+
+def recipe_catalogue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available recipes and their mean time per difficulty at the end of every month."""
+    return difficulty_history.catalogue_by_month(cleaned_feed(spark, data_dir))
+
+
+def ingredient_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the word index over the ingredients of all current recipes; return it."""
+    path = f"{new_work_dir(spark, 'ingredient-index')}/words"
+    word_index.write_word_index(word_index.ingredient_words(current.current_state(cleaned_feed(spark, data_dir))), path)
+    return word_index.read_word_index(spark, path)

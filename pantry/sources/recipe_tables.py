@@ -76,6 +76,24 @@ def read_recipe_table(
     return df.select(*names)
 
 
+SUMMARY_SCHEMA = "files_read long, validated_rows long, quarantined_rows long, executionDate date, batch_id long"
+
+
+def write_run_summary(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one batch's counts per run date to the summary table, or replace them."""
+    rows.withColumn(BATCH_ID, F.lit(int(batch_id))).coalesce(1).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("executionDate", BATCH_ID).parquet(path)
+
+
+def read_run_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Files read and rows validated and quarantined per run date; an idle run has zeros."""
+    counts = ("files_read", "validated_rows", "quarantined_rows")
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).groupBy("executionDate").agg(
+        *[F.sum(c).alias(c) for c in counts]
+    )
+
+
 def write_csv_report(report: DataFrame, path: str) -> None:
     """Replace the CSV report: one part file with a header, rows in order.
 

@@ -25,7 +25,8 @@ def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_tri
     )
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
+    """Process everything that is new since the checkpoint, then stop; a failure raises."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -57,7 +58,7 @@ def run_difficulty_report(stream: DataFrame, report_path: str, checkpoint: str,
     writer = report.writeStream.outputMode("complete").foreachBatch(
         partial(_replace_report, path=report_path)
     )
-    _run(writer, checkpoint)
+    run_to_end(writer, checkpoint)
 
 
 def deduplicated_records(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -81,7 +82,7 @@ def run_dedup(stream: DataFrame, table: str, checkpoint: str, delay: str = "1 ho
     writer = deduplicated_records(stream, delay).writeStream.outputMode("append").format("parquet").option(
         "path", table
     )
-    _run(writer, checkpoint)
+    run_to_end(writer, checkpoint)
 
 
 def daily_windows(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -104,7 +105,7 @@ def run_daily_windows(stream: DataFrame, table: str, checkpoint: str, delay: str
     writer = daily_windows(stream, delay).writeStream.outputMode("append").format("parquet").option(
         "path", table
     )
-    _run(writer, checkpoint)
+    run_to_end(writer, checkpoint)
 
 
 def closed_and_open_windows(spark: SparkSession, table: str, source: str, schema) -> DataFrame:
@@ -148,4 +149,4 @@ def run_recipe_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> No
     """Merge every micro-batch of cleaned rows into the current-state table."""
     cleaned = clean_recipes(stream)
     writer = cleaned.writeStream.foreachBatch(partial(_merge_batch, table_path=table_path))
-    _run(writer, checkpoint)
+    run_to_end(writer, checkpoint)

@@ -9,6 +9,8 @@ in ``_corrupt_record``.  Both kinds of row are cleaned and stamped with the
 run date, then written by ``foreachBatch`` to two Parquet tables partitioned
 by run date and micro-batch id.  A replayed micro-batch rewrites only its own
 partitions, so it adds no duplicate rows.  Any failure raises.
+
+A run can extend a summary table with the files it read and the rows it wrote.
 """
 
 import datetime as dt
@@ -20,14 +22,16 @@ from pyspark.sql import functions as F
 
 from pantry.functions.json_lines import is_blank_line
 from pantry.operators.cleaning import clean_recipes
-from pantry.operators.feed_checks import parse_recipe_line
+from pantry.operators.feed_checks import with_recipe_fields
 from pantry.operators.validation import is_corrupt
-from pantry.sources.recipe_tables import CORRUPT_RECORD, write_recipe_rows
+from pantry.sources.recipe_tables import CORRUPT_RECORD, write_recipe_rows, write_run_summary
 from pantry.sources.storage import path_exists
 
 
 # Spark's file streams skip files older than a week unless told otherwise.
 NO_AGE_LIMIT = "36500d"
+# No micro-batch gets this number.
+IDLE_BATCH = 2**32 - 1
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,13 +48,16 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int |
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(landing).select(F.col("value").alias("line"))
+    return reader.load(landing).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("landed_file"))
 
 
 def route_lines(lines: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Parse, flag and clean delivered lines (batch or streaming)."""
-    parsed = lines.where(~is_blank_line("line")).select("line", *parse_recipe_line("line"))
-    flagged = parsed.withColumn("_quarantined", is_corrupt())
+    """Parse, flag and clean delivered lines (batch or streaming).
+
+    ``_quarantined`` is NULL for a blank line, which goes to neither table.
+    """
+    parsed = with_recipe_fields(lines)
+    flagged = parsed.withColumn("_quarantined", F.when(~is_blank_line("line"), is_corrupt()))
     cleaned = clean_recipes(flagged, run_date)
     return cleaned.withColumn(
         CORRUPT_RECORD, F.when(F.col("_quarantined"), F.col("line"))
@@ -78,7 +85,13 @@ def stream_batch_id(checkpoint: str, batch_id: int) -> int:
 
 
 def write_routed_batch(
-    batch: DataFrame, batch_id: int, validated: str, quarantine: str, checkpoint: str, run_date: dt.date | str | None = None
+    batch: DataFrame,
+    batch_id: int,
+    validated: str,
+    quarantine: str,
+    checkpoint: str,
+    run_date: dt.date | str | None = None,
+    summary: str | None = None,
 ) -> None:
     """Write one micro-batch to the quarantine and validated tables."""
     if run_date is not None:
@@ -88,6 +101,16 @@ def write_routed_batch(
         own_id = stream_batch_id(checkpoint, batch_id)
         write_recipe_rows(batch.where(F.col("_quarantined")), quarantine, own_id)
         write_recipe_rows(batch.where(~F.col("_quarantined")), validated, own_id)
+        if summary:
+            write_run_summary(
+                batch.groupBy("executionDate").agg(
+                    F.countDistinct("landed_file").alias("files_read"),
+                    F.count_if(~F.col("_quarantined")).alias("validated_rows"),
+                    F.count_if("_quarantined").alias("quarantined_rows"),
+                ),
+                summary,
+                own_id,
+            )
     finally:
         batch.unpersist()
 
@@ -100,17 +123,21 @@ def run_ingest(
     quarantine: str,
     run_date: dt.date | str | None = None,
     max_files_per_trigger: int | None = None,
+    summary: str | None = None,
 ) -> None:
     """Process every new file under ``landing``, then stop.
 
     Without a run date, each micro-batch is stamped with its own processing
     date, which the checkpoint records, so a replay keeps the date.
+
+    ``summary`` names a table that the run extends; see ``read_run_summary``.
     """
     rows = route_lines(read_landing(spark, landing, max_files_per_trigger), run_date)
     query = (
         rows.writeStream.foreachBatch(
             partial(
-                write_routed_batch, validated=validated, quarantine=quarantine, checkpoint=checkpoint, run_date=run_date
+                write_routed_batch, validated=validated, quarantine=quarantine, checkpoint=checkpoint,
+                run_date=run_date, summary=summary,
             )
         )
         .option("checkpointLocation", checkpoint)
@@ -120,3 +147,11 @@ def run_ingest(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if summary:
+        # A row of zeros, so that a run without new files is on record too.
+        date = F.current_date() if run_date is None else F.lit(str(run_date)).cast("date")
+        none = F.lit(0).cast("long")
+        idle = spark.range(1).select(
+            date.alias("executionDate"), none.alias("files_read"), none.alias("validated_rows"), none.alias("quarantined_rows")
+        )
+        write_run_summary(idle, summary, stream_batch_id(checkpoint, IDLE_BATCH))
