@@ -96,12 +96,14 @@ def telling_cues(texts: list[str], toxic: list[int]) -> set[str]:
     return {c for c in found if beyond_chance(len(contexts[1][c]), len(contexts[0][c]), share)}
 
 
-def marginals(scores: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over a batch of equally long sequences.
+def marginals(scores: np.ndarray, pairs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over a batch of sequences, padded at the end to equal length.
 
-    Returns the chance of each token to be toxic and the expected pair counts.
+    Returns the chance of each token to be toxic and each sequence's expected
+    pair counts; padding has chance zero and is in no pair.
     """
-    batch, length = scores.shape
+    length = scores.shape[1]
+    real = np.arange(length) < lengths[:, None]
     emit = np.stack([np.ones_like(scores), np.exp(scores)], axis=2)
     step = np.exp(pairs)
     forward, backward = np.empty_like(emit), np.ones_like(emit)
@@ -112,10 +114,11 @@ def marginals(scores: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nda
     for t in range(length - 2, -1, -1):
         backward[:, t] = (backward[:, t + 1] * emit[:, t + 1]) @ step.T
         backward[:, t] /= backward[:, t].sum(1, keepdims=True)
+        backward[~real[:, t + 1], t] = 1
     both = forward * backward
     pair = forward[:, :-1, :, None] * step * (emit * backward)[:, 1:, None, :]
     pair /= pair.sum((2, 3), keepdims=True)
-    return both[:, :, 1] / both.sum(2), pair.sum((0, 1))
+    return both[:, :, 1] / both.sum(2) * real, (pair * real[:, 1:, None, None]).sum(1)
 
 
 def fit(texts: list[str], toxic: list[int]) -> Field:
@@ -124,32 +127,41 @@ def fit(texts: list[str], toxic: list[int]) -> Field:
     if not cues:
         return Field({}, -10.0, np.zeros((2, 2)))
     number = {c: k for k, c in enumerate(cues)}
-    where, which, labels = [], [], []
+    where, which, labels, lengths = [], [], [], []
+    plain = Counter()
     for text, label in zip(texts, toxic, strict=True):
         tokens = TOKEN.findall(text)
         told = {t: [number[c] for c in cues_of(t) if c in number] for t in set(tokens)}
         held = [told[t] for t in tokens]
-        for low in range(0, len(tokens) - SEQUENCE + 1, SEQUENCE):
+        for low in range(0, len(tokens), SEQUENCE):
             part = held[low : low + SEQUENCE]
-            # Sequences without any cue say nothing about cues; one in 32 is enough for the bias.
-            if any(part) or low // SEQUENCE % 32 == 0:
-                for t, found in enumerate(part):
-                    where += [len(labels) * SEQUENCE + t] * len(found)
-                    which += found
-                labels.append([bool(found) and label for found in part])
-    if not labels:
-        return Field(dict.fromkeys(cues, 12.0), -8.0, np.zeros((2, 2)))
-    y = np.array(labels, float)
+            if not any(part):
+                plain[len(part)] += 1
+                continue
+            for t, found in enumerate(part):
+                where += [len(labels) * SEQUENCE + t] * len(found)
+                which += found
+            labels.append([bool(found) and label for found in part] + [0] * (SEQUENCE - len(part)))
+            lengths.append(len(part))
+    # Sequences without any cue differ only in length: one of each length stands for all.
+    times = np.array([1] * len(labels) + list(plain.values()), float)
+    y = np.array(labels + [[0] * SEQUENCE] * len(plain), float)
+    lengths = np.array(lengths + list(plain))
     where, which = np.array(where, np.int64), np.array(which, np.int64)
-    true_pairs = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
+    inside = np.arange(1, SEQUENCE) < lengths[:, None]
+    true_pairs = np.array([
+        [times @ ((y[:, :-1] == a) & (y[:, 1:] == b) & inside).sum(1) for b in (0, 1)] for a in (0, 1)
+    ])
     weights = np.concatenate([np.full(len(cues), 2.0), [-5.0], np.zeros(4)])
     speed = np.full(len(weights), 1e-8)
     for _ in range(STEPS):
         scores = np.bincount(where, weights[which], y.size).reshape(y.shape) + weights[len(cues)]
-        chance, pairs = marginals(np.clip(scores, -30, 30), weights[-4:].reshape(2, 2))
+        chance, pairs = marginals(np.clip(scores, -30, 30), weights[-4:].reshape(2, 2), lengths)
         off = y - chance
         slope = np.concatenate([
-            np.bincount(which, off.ravel()[where], len(cues)), [off.sum()], (true_pairs - pairs).ravel()
+            np.bincount(which, off.ravel()[where], len(cues)),
+            [times @ off.sum(1)],
+            (true_pairs - np.tensordot(times, pairs, 1)).ravel(),
         ]) - 0.05 * weights
         speed += slope**2
         weights += 0.7 * slope / np.sqrt(speed)

@@ -1,6 +1,7 @@
 import itertools
 import math
 import os
+import random
 
 import numpy as np
 
@@ -23,8 +24,25 @@ def test_marginals_equal_enumeration():
     score, spans = toxicity.Tagger(field).tag(text)
     assert math.isclose(score, 1 - math.prod(1 - chance[k] for k in (1, 4, 5)), rel_tol=1e-9)
     assert [text[s["start"] : s["end"]] for s in spans] == [t for t, c in zip(text.split(), chance) if c >= 0.5]
-    batch, _ = toxicity.marginals(np.array([scores]), field.pairs)
-    assert np.allclose(batch[0], chance)
+    padded = np.array([scores + [0.0] * 3, scores[:1] + [9.0] * (len(scores) + 2)])
+    batch, pairs = toxicity.marginals(padded, field.pairs, np.array([len(scores), 1]))
+    assert np.allclose(batch[0], [*chance, 0, 0, 0])
+    assert np.allclose(batch[1], [1 / (1 + math.exp(-scores[0]))] + [0] * (len(scores) + 2))
+    assert np.allclose(pairs.sum((1, 2)), [len(scores) - 1, 0])
+
+
+def test_short_toxic_texts_beside_long_clean_ones():
+    """Made-up comments of a few words, and clean texts that fill many sequences."""
+    rng = random.Random(4)
+    plain, bad = [f"word{k}" for k in range(300)], [f"{c}{c}vile" for c in "abcdefgh"]
+
+    def comment():
+        return " ".join(rng.sample([*rng.choices(plain, k=9), rng.choice(bad)], 10))
+
+    clean = [" ".join(rng.choices(plain, k=700)) for _ in range(300)]
+    tagger = toxicity.Tagger(toxicity.fit([comment() for _ in range(200)] + clean, [1] * 200 + [0] * 300))
+    assert all(tagger.tag(comment())[0] >= toxicity.THRESHOLD for _ in range(100))
+    assert all(tagger.tag(text)[0] < toxicity.THRESHOLD for text in clean)
 
 
 def test_held_out_documents_are_told_apart(spark):
