@@ -1,7 +1,7 @@
 """Find documents and lines that are known licence texts or notices.
 
 Texts are compared by the SHA-256 of a canonical form: lower case, without
-copyright lines, with one spelling for words that have several, and with
+copyright statements, with one spelling for words that have several, and with
 punctuation and white space reduced to single spaces.  The digest of the whole
 text and those of its lines are looked up in the digests of the known texts by
 a hash join.  All of it runs as column expressions.
@@ -26,6 +26,13 @@ EQUIVALENT_WORDS = {
     "v3": "version 3",
 }
 
+# What follows "copyright" or the list mark "(c)" where a line of licence wording begins with it; else a holder is named.
+WORDING = (
+    r"notices?|holders?|owners?|ownership|laws?|licen[cs]es?|and|or|of|on|in|to|for|if|is|are|any|under|you|disclaimer|permission"
+    r"|interests?|resulting|treaty|statements?|doctrines|infringement|representations|the\W+(?:software|library|program|licen[cs]es?)"
+)
+STATEMENT = rf"(?m)^\W*((copyright\b|\(c\))(?!\W+({WORDING})\b)|©|all rights reserved).*$"
+
 # Texts and common one-line notices by SPDX identifier.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
@@ -71,7 +78,7 @@ THIS SOFTWARE.""",
 
 def canonical(text: Column) -> Column:
     """The form in which two copies of a licence are equal."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    lines = F.regexp_replace(F.lower(text), STATEMENT, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, chosen in EQUIVALENT_WORDS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {chosen} "))

@@ -1,4 +1,5 @@
 import os
+import textwrap
 
 from pantry.llm import licenses
 
@@ -24,6 +25,20 @@ def test_equal_texts_in_other_clothes(spark):
     assert licenses.scan_licenses(df.limit(0), licenses.known_licenses(spark)).count() == 0
 
 
+def test_line_breaks_do_not_matter(spark):
+    docs, expected = [], {}
+    for license_id, text in licenses.KNOWN_TEXTS:
+        if "\n\n" in text:
+            for width in range(50, 110):
+                parts = [textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n")]
+                for statement in ("Copyright (c) 2020 A. N. Author", "Copyright The Made-up Authors", "(c) 2021 Author"):
+                    expected[len(docs)] = license_id
+                    docs.append((len(docs), "\n\n".join([statement, *parts])))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
+    assert found == expected
+
+
 def test_notices_in_the_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     result = licenses.document_licenses(spark, folder)
