@@ -5,8 +5,13 @@ copyright statements, with one spelling for words that have several, and with
 punctuation and white space reduced to single spaces.  The digest of the whole
 text and those of its lines are looked up in the digests of the known texts by
 a hash join.  All of it runs as column expressions.
+
+Long licences are in ``license_texts``, one file for each SPDX identifier.
 """
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +34,19 @@ EQUIVALENT_WORDS = {
 # What follows "copyright" or the list mark "(c)" where a line of licence wording begins with it; else a holder is named.
 WORDING = (
     r"notices?|holders?|owners?|ownership|laws?|licen[cs]es?|and|or|of|on|in|to|for|if|is|are|any|under|you|disclaimer|permission"
-    r"|interests?|resulting|treaty|statements?|doctrines|infringement|representations|the\W+(?:software|library|program|licen[cs]es?)"
+    r"|interests?|resulting|treaty|statements?|doctrines|infringement|representations|patents?|trademarks?|line|also|the\W+(?:software|library|program|licen[cs]es?)"
 )
-STATEMENT = rf"(?m)^\W*((copyright\b|\(c\))(?!\W+({WORDING})\b)|©|all rights reserved).*$"
-
-# Texts and common one-line notices by SPDX identifier.
+STATEMENT = rf"(?m)^\W*((copyright\b|\(c\))(?![\".;]|\W+({WORDING})\b)|©|all rights reserved).*$"
+
+FULL_TEXTS = Path(__file__).parent / "license_texts"
+# Titles that may stand above texts which have none of their own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License"),
+}
+# Short texts and common one-line notices by SPDX identifier.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -47,9 +60,7 @@ KNOWN_TEXTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     (
         "MIT",
-        """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -91,7 +102,16 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    """(license_id, text) of notices and full texts, these in each form in which they are usually given."""
+    full = [(path.stem, path.read_text("utf-8")) for path in sorted(FULL_TEXTS.glob("*.txt"))]
+    # The appendix on how to apply the terms is often left out, with or without the line before it.
+    ends = [(i, t, end) for i, t in full if (end := re.search("END OF TERMS AND CONDITIONS", t))]
+    full += [(i, t[:cut]) for i, t, end in ends for cut in end.span()]
+    # Points of a BSD licence are numbered or marked.
+    full += [(i, re.sub(r"(?m)^\d\.", "*", t)) for i, t in full if i.startswith("BSD")]
+    rows = KNOWN_TEXTS + full
+    rows += [(i, f"{title}\n\n{t}") for i, t in rows if "\n\n" in t for title in TITLES.get(i, ())]
+    return spark.createDataFrame(rows, "license_id string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

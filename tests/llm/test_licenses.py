@@ -39,6 +39,19 @@ def test_line_breaks_do_not_matter(spark):
     assert found == expected
 
 
+def test_full_texts(spark):
+    texts = {path.stem: path.read_text("utf-8") for path in licenses.FULL_TEXTS.glob("*.txt")}
+    apache, bsd = texts["Apache-2.0"], texts["BSD-3-Clause"]
+    docs = [*texts.items(), ("Apache-2.0", apache[: apache.index("APPENDIX")])]
+    docs += [("Apache-2.0", "\n\n".join(textwrap.fill(p, width) for p in apache.split("\n\n"))) for width in range(50, 110)]
+    docs += [("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, A. N. Author\nAll rights reserved.\n\n{bsd}")]
+    docs += [(None, apache[:5000])]
+    df = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(found.values())
+    assert [found[k] for k in range(len(docs))] == [i for i, _ in docs]
+
+
 def test_notices_in_the_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     result = licenses.document_licenses(spark, folder)
