@@ -13,7 +13,8 @@ variants of itself, so that two near ones meet in the middle:
   same half.  Of three bits in which an odd and an even fingerprint differ, two
   lie in one half: flipping them here and the third there gives one variant.
 
-Variants are sorted into buckets.  The number of set bits tells which members
+Variants are mixed, so that those of alike fingerprints spread evenly, and
+sorted into buckets.  The number of set bits tells which members
 of a variant's group are near each other: all of those one bit away, and if
 there are any, all of those two bits away as well.  So a star links the group,
 every link is checked, and no pairs are listed.  Identical fingerprints are one
@@ -47,6 +48,8 @@ VARIANTS_EACH = 560
 BITS = [1 << b for b in range(64)]
 PAIRS = [a | b for half in (BITS[:32], BITS[32:]) for a, b in combinations(half, 2)]
 MASKS = np.array(BITS + PAIRS, np.uint64)
+MIXER = 0x9E3779B97F4A7C15
+UNMIXER = pow(MIXER, -1, 1 << 64)
 
 
 def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -77,8 +80,15 @@ def with_fingerprint(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.mapInArrow(add, docs.schema)
 
 
+def mixed(values: np.ndarray, factor: int = MIXER) -> np.ndarray:
+    """Each value as another whose leading bits depend on all of its bits; the factor ``UNMIXER`` undoes it."""
+    half = np.uint64(32)
+    values = (values ^ (values >> half)) * np.uint64(factor)
+    return values ^ (values >> half)
+
+
 def _emit(pdfs: Iterable[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
-    """One row per bucket: ascending variants, and for each the number of its mask."""
+    """One row per bucket: ascending mixed variants, and for each the number of its mask."""
     for pdf in pdfs:
         prints = pdf["fingerprint"].to_numpy(np.int64).view(np.uint64)
         for low in range(0, len(prints), GROUP):
@@ -86,7 +96,7 @@ def _emit(pdfs: Iterable[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
             odd = np.bitwise_count(part) % 2 == 1
             one = part[:, None] ^ MASKS[:64]
             two = part[odd][:, None] ^ MASKS[64:]
-            variants = np.concatenate([one.ravel(), two.ravel()])
+            variants = mixed(np.concatenate([one.ravel(), two.ravel()]))
             masks = np.concatenate([np.tile(np.arange(64), len(part)), np.tile(np.arange(64, len(MASKS)), odd.sum())])
             order = np.argsort(variants)
             variants, masks = variants[order], masks[order].astype("<u2")
@@ -103,7 +113,7 @@ def _meet(pdf: pd.DataFrame) -> pd.DataFrame:
     heads = np.flatnonzero(np.append(True, variants[1:] != variants[:-1]))
     head = np.repeat(heads, np.diff(np.append(heads, len(variants))))
     near = (masks[head] < 64) & (head != np.arange(len(head)))
-    members = variants ^ MASKS[masks]
+    members = mixed(variants, UNMIXER) ^ MASKS[masks]
     a, b = members[head[near]], members[near]
     near = np.bitwise_count(a ^ b) <= MOST_BITS
     links = np.unique(np.stack([np.minimum(a, b)[near], np.maximum(a, b)[near]], axis=1), axis=0)

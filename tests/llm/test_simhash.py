@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pandas as pd
 import xxhash
 
 from pantry.llm import simhash
@@ -50,6 +52,17 @@ def test_every_link_is_found(spark):
     assert len(set().union(*groups.values())) == len(groups)
 
 
+def test_alike_fingerprints_fill_all_buckets():
+    """Made-up documents that are mostly one shared passage."""
+    rng = random.Random(5)
+    shared = " ".join(f"w{rng.randint(0, 5000)}" for _ in range(600))
+    texts = [f"{shared} {' '.join(f'x{rng.randint(0, 10**6)}' for _ in range(60))}" for _ in range(1000)]
+    prints = sorted({simhash.fingerprint(t.encode()) for t in texts})
+    rows = pd.concat(simhash._emit([pd.DataFrame({"fingerprint": np.array(prints, np.int64)})], 256))
+    sizes = rows["masks"].map(len)
+    assert len(prints) > 500 and sizes.max() < 0.02 * sizes.sum()
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(2)
     base = [" ".join(rng.choice("the of And to X1 é ß run".split()) + str(rng.randint(0, 40)) for _ in range(300)) for _ in range(8)]
