@@ -1,8 +1,9 @@
 """Arrow batches of documents cut to a bounded amount of text."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -27,3 +28,13 @@ def extended(part: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """The batch with further columns; one of the same name takes the place of the old."""
     kept = {n: part.column(n) for n in part.schema.names if n not in columns}
     return pa.RecordBatch.from_pydict(kept | columns)
+
+
+def map_batches(docs: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """``docs`` with new values in its columns, which keep their names and types.
+
+    Names with a dot or a backtick, which ``mapInArrow`` can't look up, are set aside meanwhile.
+    """
+    plain = {name: f"column {k}" for k, name in enumerate(docs.columns) if "." in name or "`" in name}
+    renamed = docs.withColumnsRenamed(plain)
+    return renamed.mapInArrow(function, renamed.schema).toDF(*docs.columns)
