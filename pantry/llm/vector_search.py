@@ -2,15 +2,20 @@
 
 Every shard builds a ball tree: a node knows the centre and radius of its
 vectors, so no inner product below it can exceed q.centre + |q| * radius.  A
-query visits nodes in order of this bound and stops once it falls below the
-current k-th score.  Each query first searches one shard; the k-th score found
-there travels with it to all shards, which then prune from the start.
-
-Queries reach the shards in blocks of ``BLOCK`` rows.  A shard returns at most
-k hits per query, and these are ranked once more.
+block of queries visits nodes in order of this bound.  Each query leaves a node
+out if its bound is below the query's current k-th score, and the search ends
+when all do.
+
+Shards are stored as one row each.  A shard's own queries search it first; the
+k-th scores found there travel with them to all shards, which then prune from
+the start.  A shard meets one block of queries after another with the same tree,
+and returns at most k hits per query.  These are ranked once more.
 """
 
+import io
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +29,8 @@ from pantry.sources.tables import read_table
 TOP = 20
 SHARD_ROWS = 1 << 14
 LEAF_ROWS = 256
-BLOCK = 512
 HITS = "query_id long, vec_id long, score long"
+SHARDS = "shard long, width long, ids binary, vectors binary, query_ids binary, queries binary, least binary"
 
 
 class Ball(NamedTuple):
@@ -50,47 +55,92 @@ def build(vectors: np.ndarray, rows: np.ndarray) -> Ball:
     return Ball(centre, float(np.sqrt(away.max())), rows, parts)
 
 
-def search(tree: Ball, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int, least: float):
-    """The ids and scores of the k best of one tree that score ``least`` or more; ties to smaller ids."""
-    length = np.sqrt(query @ query)
-
-    def bound(ball: Ball) -> float:
-        value = query @ ball.centre + length * ball.radius
-        return -(value + 1e-6 * (1 + abs(value)))  # rounding must not lose a tie
+def search(tree: Ball, vectors: np.ndarray, ids: np.ndarray, block: "Block", k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query of a block the k best of one tree that score its ``least`` or more, ties to smaller ids.
 
-    heap, best_ids, best = [(bound(tree), 0, tree)], ids[:0], np.zeros(0)
-    pushed = 0
-    while heap and -heap[0][0] >= least:
-        ball = heappop(heap)[2]
+    Returns the hits as arrays of query numbers, ids and scores.  ``block.least`` rises with the k-th scores.
+    """
+    queries, least = block.vectors, block.least
+    lengths = np.sqrt((queries**2).sum(1))
+    top = np.full((len(queries), k), -np.inf)
+    found = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
+
+    def entry(ball: Ball, asking: np.ndarray) -> tuple:
+        bounds = queries[asking] @ ball.centre + lengths[asking] * ball.radius
+        bounds += 1e-6 * (1 + np.abs(bounds))  # rounding must not lose a tie
+        return -bounds.max(initial=-np.inf), next(order), ball, asking, bounds
+
+    order = count()
+    heap = [entry(tree, np.arange(len(queries)))]
+    while heap:
+        _, _, ball, asking, bounds = heappop(heap)
+        asking = asking[bounds >= least[asking]]
+        if not len(asking):
+            continue
         for part in ball.parts:
-            pushed += 1
-            heappush(heap, (bound(part), pushed, part))
+            heappush(heap, entry(part, asking))
         if not ball.parts:
-            scores = vectors[ball.rows] @ query
-            good = (scores >= least) & (ids[ball.rows] != own)
-            best, best_ids = np.append(best, scores[good]), np.append(best_ids, ids[ball.rows][good])
-            order = np.lexsort((best_ids, -best))[:k]
-            best, best_ids = best[order], best_ids[order]
-            if len(best) == k:
-                least = max(least, best[-1])
-    return best_ids, best
-
-
-def _search_shard(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Search one shard's vectors for one block of queries (the rows with a query_id)."""
-    asked = pdf["query_id"].notna()
-    rows, blocks = pdf[~asked], pdf[asked].astype({"query_id": "int64"})
-    found = []
-    if len(rows) and len(blocks):
-        width = max(rows["vector"].map(len).max(), blocks["vector"].map(len).max())
-        fill = lambda column: np.array([np.pad(v, (0, width - len(v))) for v in column], float).reshape(-1, width)
-        vectors, ids = fill(rows["vector"]), rows["vec_id"].to_numpy(np.int64)
-        tree = build(vectors, np.arange(len(ids)))
-        queries = zip(blocks["query_id"], fill(blocks["vector"]), blocks["least"], strict=True)
-        for query_id, query, least in queries:
-            hits, scores = search(tree, vectors, ids, query, query_id, k, least)
-            found += [(query_id, h, int(s)) for h, s in zip(hits.tolist(), scores.tolist(), strict=True)]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            scores = queries[asking] @ vectors[ball.rows].T
+            scores[ids[ball.rows] == block.ids[asking, None]] = -np.inf
+            top[asking] = -np.partition(-np.hstack([top[asking], scores]), k - 1)[:, :k]
+            least[asking] = np.maximum(least[asking], top[asking].min(1))
+            query, row = np.nonzero((scores >= least[asking, None]) & (scores > -np.inf))
+            found.append((asking[query], ids[ball.rows[row]], scores[query, row]))
+    query, hits, scores = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.lexsort((hits, -scores, query))
+    query, hits, scores = query[order], hits[order], scores[order]
+    good = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (scores >= least[query])
+    return query[good], hits[good], scores[good]
+
+
+class Block(NamedTuple):
+    """Queries with the least score that may still count for each."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    least: np.ndarray
+
+
+def _numbers(data: bytes, kind: type, width: int) -> np.ndarray:
+    """Rows of a stored matrix, filled up with zeros to the given width."""
+    rows = np.load(io.BytesIO(data))
+    return np.pad(rows, [(0, 0), (0, width - rows.shape[1])]).astype(kind)
+
+
+def _stored(array: np.ndarray) -> bytes:
+    out = io.BytesIO()
+    np.save(out, array)
+    return out.getvalue()
+
+
+def _shard(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """One row for a shard: its vectors, and its queries with the k-th scores that it gives them."""
+    ids, width = pdf["vec_id"].to_numpy(np.int64), pdf["vector"].map(len).max()
+    vectors = np.array([np.pad(v, (0, width - len(v))) for v in pdf["vector"]], float).reshape(-1, width)
+    asked = pdf["asked"].to_numpy(bool)
+    block = Block(ids[asked], vectors[asked], np.full(asked.sum(), -np.inf))
+    search(build(vectors, np.arange(len(ids))), vectors, ids, block, k)
+    row = (pdf["shard"].iloc[0], width, *map(_stored, (ids, vectors, *block)))
+    return pd.DataFrame([row], columns=[c.split()[0] for c in SHARDS.split(", ")])
+
+
+def _search_shards(pdfs: Iterable[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Rows come by shard: first its vectors, then all blocks of queries."""
+    for pdf in pdfs:
+        for row in pdf.itertuples():
+            if row.source < 0:
+                own, ids = row, np.load(io.BytesIO(row.ids))
+                tree = None
+                continue
+            width = max(own.width, row.width)
+            if tree is None or width > vectors.shape[1]:
+                vectors = _numbers(own.vectors, float, width)
+                tree = build(vectors, np.arange(len(ids)))
+            block = Block(
+                np.load(io.BytesIO(row.query_ids)), _numbers(row.queries, float, vectors.shape[1]), np.load(io.BytesIO(row.least))
+            )
+            query, hits, scores = search(tree, vectors, ids, block, k)
+            yield pd.DataFrame({"query_id": block.ids[query], "vec_id": hits, "score": scores.astype(np.int64)})
 
 
 def best_of(hits: DataFrame, k: int) -> DataFrame:
@@ -107,23 +157,19 @@ def top_inner_products(vectors: DataFrame, queries: str, k: int = TOP) -> DataFr
     """
     known = vectors.where("vec_id is not null and vector is not null")
     known = materialize(known.groupBy("vec_id").agg(F.min("vector").alias("vector")), "search-vectors")
-    shards = max(1, -(-known.count() // SHARD_ROWS))
-    sharded = known.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    asked = sharded.where(queries).withColumnRenamed("vec_id", "query_id")
-    block = F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(-(-known.count() // (20 * BLOCK)) or 1))
-
-    def searched(to: DataFrame) -> DataFrame:
-        rows = sharded.join(to.select("shard", "block").distinct(), "shard")
-        both = to.unionByName(rows, allowMissingColumns=True)
-        return both.groupBy("shard", "block").applyInPandas(lambda pdf: _search_shard(pdf, k), HITS)
-
-    first = searched(asked.select("query_id", "vector", "shard", block.alias("block"), F.lit(float("-inf")).alias("least")))
-    kth = materialize(best_of(first, k).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least")), "kth-scores")
-    everywhere = asked.join(kth, "query_id", "left").select(
-        "query_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-        block.alias("block"), F.coalesce("least", F.lit(float("-inf"))).alias("least"),
+    shard_count = max(1, -(-known.count() // SHARD_ROWS))
+    rows = known.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shard_count)).alias("shard"), F.expr(queries).alias("asked"))
+    shards = materialize(rows.groupBy("shard").applyInPandas(lambda pdf: _shard(pdf, k), SHARDS), "search-shards")
+    stored = shards.select("shard", F.lit(-1).cast("long").alias("source"), "width", "ids", "vectors")
+    asking = shards.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shard_count - 1).cast("long"))).alias("shard"), F.col("shard").alias("source"),
+        "width", "query_ids", "queries", "least",
     )
-    return best_of(searched(everywhere), k).select("query_id", "rank", "vec_id", "score")
+    # A number of rows may hash to no shard, so only stored ones are asked.
+    asking = asking.join(shards.select("shard"), "shard", "left_semi")
+    both = stored.unionByName(asking, allowMissingColumns=True)
+    hits = both.repartition("shard").sortWithinPartitions("shard", "source").mapInPandas(lambda pdfs: _search_shards(pdfs, k), HITS)
+    return best_of(hits, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
