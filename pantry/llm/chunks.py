@@ -25,6 +25,12 @@ from pantry.sources.storage import materialize
 
 CHUNK_BYTES = 4 << 20
 CHUNK_SCHEMA = "chunk_id long, ids array<long>, sizes array<long>, rest array<string>, n_bytes long, body binary"
+# Keeps what JSON would cut off by default.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -50,7 +56,7 @@ def carried_columns(docs: DataFrame) -> list[T.StructField]:
 def with_rest(docs: DataFrame) -> DataFrame:
     """(doc_id, text, rest): all further columns packed into one JSON string."""
     extra = [F.col(f"`{f.name}`") for f in carried_columns(docs)]
-    rest = F.to_json(F.struct(*extra)) if extra else F.lit(None).cast("string")
+    rest = F.to_json(F.struct(*extra), JSON_OPTIONS) if extra else F.lit(None).cast("string")
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rest.alias("rest"))
 
 
@@ -58,7 +64,7 @@ def restore_rest(df: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo :func:`with_rest`: ``docs``'s columns in their order, then the new ones."""
     fields = carried_columns(docs)
     new = [c for c in df.columns if c not in ("doc_id", "text", "rest") and c not in docs.columns]
-    parsed = F.from_json("rest", T.StructType(fields)) if fields else F.lit(None)
+    parsed = F.from_json("rest", T.StructType(fields), JSON_OPTIONS) if fields else F.lit(None)
     names = {f.name for f in fields}
     return df.withColumn("rest", parsed).select(
         *(F.col("rest").getField(c).alias(c) if c in names else F.col(c) for c in docs.columns), *new

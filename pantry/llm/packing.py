@@ -17,6 +17,7 @@ as empty and yields the end id alone; repeated rows are packed each.
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 # How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of white space from this length are cut out first: the pattern can't match them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
@@ -141,13 +144,26 @@ def pack_lengths(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[list[t
     return done
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in a file of base64 tokens and their ranks."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
-    )
+class Vocabulary:
+    """Token ids by the byte-level vocabulary in a file of base64 tokens and their ranks."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        name = os.path.basename(path)
+        self.split = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+        self.whole = tiktoken.Encoding(name, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+                end -= 1  # the last space goes with the word that follows
+            ids += self.split.encode(text[start : run.start()], allowed_special="all")
+            ids += self.whole.encode_ordinary(text[run.start() : end])
+            start = end
+        return ids + self.split.encode(text[start:], allowed_special="all")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -159,11 +175,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     """
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
+        known = Vocabulary(vocabulary)
         sequence = TaskContext.get().partitionId() << 32
         for group in document_batches(batches, GROUP_BYTES):
             tokens = [
-                np.array([*encoding.encode(text.decode(), allowed_special="all"), end_id], "<u4") for _, text, _ in group
+                np.array([*known.encode(text.decode()), end_id], "<u4") for _, text, _ in group
             ]
             rows = []
             for window in pack_lengths([len(t) for t in tokens], size):

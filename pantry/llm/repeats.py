@@ -159,7 +159,7 @@ def answer_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     if pdf["owners"].iloc[0] is None:
         order = np.argsort(hashes, kind="stable")
     else:
-        order = np.lexsort((np.concatenate([from_planes(o) for o in pdf["owners"]]), hashes))
+        order = np.lexsort((np.concatenate([from_planes(o).view(np.int64) for o in pdf["owners"]]), hashes))
     same = hashes[order[1:]] == hashes[order[:-1]]
     later, elsewhere = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
     later[order[1:]] = same

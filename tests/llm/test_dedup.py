@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from pantry.llm import substring_dedup, suffix_dedup
+from pantry.llm import chunks, substring_dedup, suffix_dedup
 
 
 def brute_words(docs, window):
@@ -88,6 +88,15 @@ def test_odd_rows_and_clashing_columns(spark):
     assert suffix_dedup.remove_repeated_strings(df.limit(0)).count() == 0
 
 
+def test_negative_ids_come_first(spark, monkeypatch):
+    """Each document is a chunk of its own, so that their order is decided between chunks."""
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 1)
+    text = " ".join(f"t{i}" for i in range(40))
+    docs = spark.createDataFrame([(3, text), (-5, text), (0, text)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {-5: 0, 0: 40, 3: 40}
+
+
 def test_digests_over_the_table(spark, tmp_path):
     docs = [(1, " a \n\tb\r"), (2, None)]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))

@@ -54,3 +54,12 @@ def test_pieces_restore_the_documents(spark):
             sum(list(parts_sorted.values())[:k]) for k in range(len(parts))
         ]
     assert packing.pack_documents(docs.limit(0), VOCABULARY).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\t \u2003"])
+def test_long_white_space(space):
+    """More than a pattern can match at once, before words, marks and the end, and beside a character that is none."""
+    run = space * (1_500_000 // len(space))
+    text = f"a b{run}word{run}!{run}\x1c{run}<|endoftext|>{run}"
+    tokenizer = Tokenizer.from_file(VOCABULARY.replace("tiktoken", "json"))
+    assert packing.Vocabulary(VOCABULARY).encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
