@@ -10,6 +10,7 @@ folder, so a later failure repeats no earlier stage's work within the run.
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +20,32 @@ from pantry.sources.storage import materialize
 from pantry.sources.tables import read_table
 
 
+def with_own_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``stage`` returns, with the columns of ``docs`` whatever their names are."""
+    plain = [name if name in ("doc_id", "text") else f"column {k}" for k, name in enumerate(docs.columns)]
+    return stage(docs.toDF(*plain)).select(*plain).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the threshold, by a model fitted on the labelled ones."""
     field = toxicity.fit_on_labels(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    own = {c: f"own {c}" for c in ("score", "spans") if c in docs.columns}
-    kept = toxicity.score_toxicity(docs.withColumnsRenamed(own), field).where(F.col("score") < toxicity.THRESHOLD)
-    return kept.drop("score", "spans").withColumnsRenamed({n: o for o, n in own.items()}).select(*docs.columns)
+    clean = F.col("score") < toxicity.THRESHOLD
+    return with_own_columns(docs, lambda plain: toxicity.score_toxicity(plain, field).where(clean))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return simhash.drop_near_duplicates(docs)
+    return with_own_columns(docs, simhash.drop_near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the words that repeat earlier ones; n_chars follows the text."""
-    cut = substring_dedup.remove_repeated_passages(docs).select(*docs.columns)
+    cut = with_own_columns(docs, substring_dedup.remove_repeated_passages)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return decontamination.remove_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return with_own_columns(docs, lambda plain: decontamination.remove_contaminated(plain, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
