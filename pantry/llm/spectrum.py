@@ -17,8 +17,9 @@ POINTS = 8
 # Eigenvalues per interval, unless they lie too close to be told apart.
 MOST_EACH = 12
 # An interval's end as a multiple of its start at most: the contour tells values apart only beside its own width.
-WIDEST = 16
-ROUNDS = 60
+WIDEST = 2
+# Rounds after which more vectors join the block, since many eigenvalues lie just outside.
+PATIENCE = 10
 EPS = np.finfo(float).eps
 PIVOT = (1 + 17**0.5) / 8
 
@@ -61,14 +62,14 @@ def value_with(matrix: np.ndarray, least: int, most: int, low: float, high: floa
 def in_interval(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` eigenvalues between ``low`` and ``high`` and their vectors, as columns."""
     n = len(matrix)
-    block = min(n, max(count + 8, 2 * count))
-    basis = np.random.default_rng(n).standard_normal((n, block))
+    random = np.random.default_rng(n)
+    basis = random.standard_normal((n, min(n, max(count + 8, 2 * count))))
     nodes, weights = np.polynomial.legendre.leggauss(POINTS)
     turns = np.exp(0.5j * np.pi * (nodes + 1))
     middle, radius = (low + high) / 2, (high - low) / 2
     shifted = [(middle + radius * t) * np.eye(n) - matrix for t in turns]
     enough, before = 4 * EPS * n * np.abs(matrix).sum(1).max(), np.inf
-    for _ in range(ROUNDS):
+    for turn in range(1, PATIENCE * (n.bit_length() + 2)):
         solved = (w * t * np.linalg.solve(a, basis) for a, t, w in zip(shifted, turns, weights, strict=True))
         basis = np.linalg.qr(sum(s.real for s in solved))[0]
         values, mixes = np.linalg.eigh(basis.T @ matrix @ basis)
@@ -80,6 +81,9 @@ def in_interval(matrix: np.ndarray, low: float, high: float, count: int) -> tupl
             if worst <= enough and worst >= before / 2:  # no longer gets better
                 return values[inside], basis[:, inside]
             before = worst
+        if turn % PATIENCE == 0:
+            more = min(n, 2 * basis.shape[1]) - basis.shape[1]
+            basis = np.hstack([basis, random.standard_normal((n, more))])
     raise ArithmeticError(f"found {len(inside)} of {count} eigenvalues between {low} and {high}")
 
 

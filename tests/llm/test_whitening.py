@@ -17,6 +17,7 @@ def matrices():
         "one value": np.eye(12) * 3,
         "two clusters": turn @ np.diag([5.0] * 15 + [1.0] * 25) @ turn.T,
         "falling fast": turn @ np.diag(10.0 ** -np.arange(40)) @ turn.T,
+        "one far above a crowd": turn @ np.diag([200.0, *np.linspace(16.2, 15.9, 39)]) @ turn.T,
         "low rank": spread[:2].T @ spread[:2],
         "single": np.array([[2.5]]),
     }
