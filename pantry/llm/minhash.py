@@ -172,7 +172,8 @@ def compared(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["src", "dst"])
 
-    rows = members.join(texts, "row").select(*key, "asks", "row", "label", "text")
+    # Gathered sets grow with the corpus: they are never broadcast.
+    rows = members.hint("merge").join(texts, "row").select(*key, "asks", "row", "label", "text")
     return rows.repartition(*key).sortWithinPartitions(*key, "asks", "row").mapInArrow(link, "src long, dst long")
 
 
