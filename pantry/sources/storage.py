@@ -9,6 +9,7 @@ folder of its own; on a cluster the setting is required.
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -55,3 +56,53 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(spark: SparkSession, text: str, path: str) -> bool:
+    """Make a small text file appear at ``path``, whole and at once; False if there is one already."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target, fs = _file_system(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    # Unlike FileSystem.rename, this one never replaces a file.
+    kinds = getattr(jvm.org.apache.hadoop.fs.Options, "Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.NONE
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+            fs.makeQualified(draft), fs.makeQualified(target), options
+        )
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
+def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many data files Spark has written to a folder, and their bytes."""
+    pattern, fs = _file_system(spark, f"{folder}/part-*")
+    found = fs.globStatus(pattern) or []
+    return len(found), sum(f.getLen() for f in found)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly in ``folder``, or ``folder`` itself if it also holds files or no folder."""
+    path, fs = _file_system(spark, folder)
+    found = list(fs.listStatus(path))
+    return [f.getPath().toString() for f in found] if found and all(f.isDirectory() for f in found) else [folder]
+
+
+def plain_path(spark: SparkSession, path: str) -> str:
+    """A path without scheme, host and trailing slash, as it stands in the full names of the files below it."""
+    found, fs = _file_system(spark, path)
+    return fs.makeQualified(found).toUri().getPath().rstrip("/")
