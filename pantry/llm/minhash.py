@@ -18,7 +18,8 @@ Only the groups matter, so two sets that are already connected are never
 compared.  That keeps a large group of near copies cheap: most of its members
 link to one of the first they meet.  A pivot that gathers many sets is cut into
 blocks of bounded size; a second pass then compares across blocks those sets
-that are not yet part of the pivot's main group.
+that are not yet part of the pivot's main group.  All tables here grow with the
+corpus, so joins merge both sides and broadcast none.
 
 Words are split at ASCII white space, with A-Z in lower case.  A document of
 fewer words than a shingle is one shingle, and one without words (or with a NULL
@@ -151,7 +152,7 @@ def gathered(distinct: DataFrame) -> DataFrame:
     """(pivot, row, block, blocks): the sets that agree in a band with others, at the first set of each such band."""
     keys = distinct.select("row", "n_shingles", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("row").alias("pivot"), F.max("row").alias("last")).where("pivot < last")
-    members = keys.join(shared, "key").select("pivot", "row", "n_shingles").distinct()
+    members = keys.hint("merge").join(shared, "key").select("pivot", "row", "n_shingles").distinct()
     members = materialize(members, "gathered-sets")
     sizes = members.groupBy("pivot").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
@@ -172,7 +173,6 @@ def compared(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["src", "dst"])
 
-    # Gathered sets grow with the corpus: they are never broadcast.
     rows = members.hint("merge").join(texts, "row").select(*key, "asks", "row", "label", "text")
     return rows.repartition(*key).sortWithinPartitions(*key, "asks", "row").mapInArrow(link, "src long, dst long")
 
@@ -204,7 +204,8 @@ def near_duplicate_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: in
     marked = marked_documents(docs, words)
     sets = marked.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
     sets = materialize(sets, "distinct-sets")
-    members = gathered(marked.join(sets.select("row"), "row", "left_semi").select("row", "n_shingles", "bands"))
+    distinct = marked.hint("merge").join(sets.select("row"), "row", "left_semi")
+    members = gathered(distinct.select("row", "n_shingles", "bands"))
     members = materialize(members, "candidate-blocks")
     texts = marked.select("row", "text")
     first = members.select("pivot", "block", F.lit(0).cast("long").alias("against"), F.lit(True).alias("asks"), "row", F.col("row").alias("label"))
@@ -215,7 +216,7 @@ def near_duplicate_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: in
     sets = sets.join(labels, "row", "left").withColumn("component", F.coalesce("component", "row"))
     components = sets.groupBy("component").agg(F.min("least").alias("component_id"))
     of_set = sets.join(components, "component").select("digest", "component_id")
-    found = marked.select("doc_id", "n_shingles", "digest").join(of_set, "digest", "left")
+    found = marked.select("doc_id", "n_shingles", "digest").hint("merge").join(of_set, "digest", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
