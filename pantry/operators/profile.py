@@ -96,16 +96,13 @@ def zero_time_share_by_year(cleaned: DataFrame) -> DataFrame:
     return out.withColumn("zero_time_pct", _pct(F.col("zero_time_rows"), F.col("rows")))
 
 
-def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> DataFrame:
-    """The published statistics in one scan: a per-year partial aggregate
-    (one row per publication year) folded into a single row.
+def profile_parts(cleaned: DataFrame, term: str = "beef", counted=None) -> DataFrame:
+    """Counts and sums per publication year, from which :func:`profile_of` makes the published statistics.
 
-    ``rows`` counts every input row.  The shares, the peak year and the means
-    are over the rows where ``counted`` is true (all rows when it is None),
-    for example only the rows the ingest validates.
+    Parts of several sets of rows can be put together with a union.
     """
     keep = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
-    by_year = cleaned.groupBy(F.year("datePublished").alias("year")).agg(
+    return cleaned.groupBy(F.year("datePublished").alias("year")).agg(
         F.count(F.lit(1)).alias("all"),
         F.count_if(keep).alias("n"),
         F.count_if(keep & _zero()).alias("zero"),
@@ -113,6 +110,10 @@ def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> Dat
         F.sum(F.when(keep, F.col("prepTime"))).alias("prep"),
         F.sum(F.when(keep, F.col("cookTime"))).alias("cook"),
     )
+
+
+def profile_of(by_year: DataFrame) -> DataFrame:
+    """One row of statistics from parts that have one row per publication year."""
     peak_year, peak_rows = _peak(F.col("year"), F.col("n"))
     total = F.sum("n")
     return by_year.agg(
@@ -126,6 +127,17 @@ def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> Dat
     )
 
 
+def dataset_profile(cleaned: DataFrame, term: str = "beef", counted=None) -> DataFrame:
+    """The published statistics in one scan: a per-year partial aggregate
+    (one row per publication year) folded into a single row.
+
+    ``rows`` counts every input row.  The shares, the peak year and the means
+    are over the rows where ``counted`` is true (all rows when it is None),
+    for example only the rows the ingest validates.
+    """
+    return profile_of(profile_parts(cleaned, term, counted))
+
+
 def approx_distinct_recipes(cleaned: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct urls per publication year.
 

@@ -16,6 +16,7 @@ from pantry.functions.cut_json import repaired_object
 from pantry.functions.json_lines import is_blank_line
 from pantry.operators.cleaning import clean_recipes
 from pantry.operators.feed_checks import with_recipe_fields
+from pantry.operators.profile import profile_of, profile_parts
 from pantry.operators.validation import is_corrupt
 from pantry.session import ship_package
 from pantry.sources.archive import RecipeArchive
@@ -23,6 +24,7 @@ from pantry.sources.recipe_tables import CORRUPT_RECORD
 from pantry.sources.storage import materialize, plain_path, subfolders
 from pantry.streaming.ingest import route_lines
 
+PROFILE_TERM = "beef"
 NOTHING = "source_file string, lines_declared long"
 
 
@@ -111,6 +113,11 @@ def ingest_landing(
     return versions
 
 
+def figures(validated: DataFrame, term: str = PROFILE_TERM) -> DataFrame:
+    """What the dataset profile needs to know of some validated rows."""
+    return profile_parts(validated, term).withColumn("ingredient", F.lit(term))
+
+
 def ingest_files(archive: RecipeArchive, landing: str, paths: list[str], declared: DataFrame, run_date: dt.date, base: int) -> int:
     """Commit the complete ones of some files, and what is known of all of them, as one version."""
     spark = archive.spark
@@ -128,10 +135,12 @@ def ingest_files(archive: RecipeArchive, landing: str, paths: list[str], declare
     files = materialize(files.withColumn("stored_rows", F.when(F.col("waiting"), 0).otherwise(F.coalesce("rows", F.lit(0)))), "landed-files")
     new = lines.join(files.where("not waiting").select("source_file", "lines_stored"), "source_file").where("line_no > lines_stored")
     routed = route_lines(new.select("source_file", "line_no", "line"), run_date).persist()
+    validated = routed.where(~F.col("_quarantined"))
     try:
         entries = [
-            archive.add("validated", routed.where(~F.col("_quarantined")), run_date),
+            archive.add("validated", validated, run_date),
             archive.add("quarantine", routed.where("_quarantined"), run_date),
+            archive.add("figures", figures(validated), run_date),
             archive.add("files", files, run_date, feed=plain_path(spark, landing)),
         ]
     finally:
@@ -169,6 +178,20 @@ def recover_cut_lines(archive: RecipeArchive) -> list[int]:
             continue
         left = route_lines(parsed.where("lost").select("source_file", "line_no", F.col(CORRUPT_RECORD).alias("line")), run_date)
         found = clean_recipes(parsed.where("not lost").drop(CORRUPT_RECORD, "line", "lost"), run_date)
-        new = [archive.add("validated", found, run_date), archive.add("quarantine", left, run_date)]
+        new = [
+            archive.add("validated", found, run_date),
+            archive.add("figures", figures(found), run_date),
+            archive.add("quarantine", left, run_date),
+        ]
         versions.append(archive.replace(old, new, base))
     return versions
+
+
+def archive_profile(archive: RecipeArchive, version: int | None = None) -> DataFrame:
+    """The dataset profile of all validated recipes, from the figures stored with each batch.
+
+    It reads a few rows per batch and no recipes.
+    """
+    return profile_of(archive.read("figures", version).where(F.col("ingredient") == PROFILE_TERM).groupBy("year").agg(
+        *(F.sum(c).alias(c) for c in ("all", "n", "zero", "term", "prep", "cook"))
+    ))

@@ -12,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantry.functions.cut_json import repair
-from pantry.plans.archive_jobs import delivery_status, ingest_landing, recover_cut_lines
+from pantry.operators.difficulty import contains_term
+from pantry.operators.profile import dataset_profile
+from pantry.operators.term_search import files_with, index_ingredients, recipes_with
+from pantry.plans.archive_jobs import archive_profile, delivery_status, ingest_landing, recover_cut_lines
 from pantry.sources import archive as archive_module
 from pantry.sources.archive import RecipeArchive, VersionConflict
 
@@ -191,6 +194,29 @@ def test_cut_lines_move_once(spark, root):
     assert left == {2: "{broken", 4: '{"other": 1, "na', 5: "{}"}
 
 
+def test_profile_and_search_equal_full_scans(spark, root):
+    """After several batches, a recovery and a merge, at any version."""
+    archive = RecipeArchive(spark, f"{root}/archive")
+    kinds = ["beefsteak", "Ground BEEF", "xyzzy root", "salt", "ab", ""]
+    for k in range(6):
+        lines = [json.dumps({"name": f"n{k}{i}", "ingredients": kinds[(k + i) % 6 if i else k], "cookTime": f"PT{i}M30S", "datePublished": f"20{10 + i}-01-01"}) for i in range(k % 3 + 1)]
+        land(root, f"{k}.jsonl", [*lines, '{"ingredients": "cut beef", "na'])
+    ingest_landing(archive, f"{root}/landing", run_date="2024-01-01", files_per_version=2)
+    assert index_ingredients(archive) == 4 and index_ingredients(archive) is None
+    assert 0 < len(files_with(archive, "xyzzy", 4)) < len(files_with(archive, "ab", 4)) == sum(e.files for e in archive.entries() if e.table == "validated")
+    recover_cut_lines(archive)
+    land(root, "late.jsonl", [recipe("late")])
+    ingest_landing(archive, f"{root}/landing", run_date="2024-01-02")
+    archive.merge_closed_dates()
+    for version in (0, 2, 4, 5, archive.latest()):
+        everything = archive.read("validated", version)
+        assert archive_profile(archive, version).collect() == dataset_profile(everything).collect()
+        for term in ("beef", "BeefSteak", "xyzzy", "ab", "", "none such"):
+            expected = sorted(r.name or "" for r in everything.where(contains_term(term)).collect())
+            assert sorted(r.name or "" for r in recipes_with(archive, term, version).collect()) == expected
+    assert archive.read("validated").where("ingredients = 'cutbeef' or ingredients = 'cut beef'").count() == 6
+
+
 def test_repair_of_every_beginning():
     """Each proper beginning of an object is repaired to some of its pairs; other text isn't."""
     rng = random.Random(3)
