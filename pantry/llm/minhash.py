@@ -207,7 +207,8 @@ def near_duplicate_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: in
     distinct = marked.hint("merge").join(sets.select("row"), "row", "left_semi")
     members = gathered(distinct.select("row", "n_shingles", "bands"))
     members = materialize(members, "candidate-blocks")
-    texts = marked.select("row", "text")
+    gathering = members.select("row").distinct()
+    texts = materialize(marked.select("row", "text").hint("merge").join(gathering, "row", "left_semi"), "gathered-texts")
     first = members.select("pivot", "block", F.lit(0).cast("long").alias("against"), F.lit(True).alias("asks"), "row", F.col("row").alias("label"))
     links = materialize(compared(first, texts, words, percent), "near-duplicate-links")
     if not members.where("blocks > 1").isEmpty():
