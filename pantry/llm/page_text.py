@@ -1,174 +1,122 @@
 """Extract the main text of web pages by deducing each site's template.
 
-A page is a row of blocks of text, each with its place: the tags and names that
-enclose it.  Places are the tokens from which a host's template is deduced.  In
-a sample of the host's pages, places that occur equally often in each page form
-an equivalence class.  A class is valid if its places come in the same order in
-every page.  Valid classes nest by their enclosing tags and make up the
-template; the text at each place fills a slot.
-
-A slot holds main text if it lies within the template's article or content
-block, where there is one, and outside furniture such as menus, footers and
-blocks named for adverts, notices or comments.  A page's blocks at places that
-the template lacks are judged in the same way by the page alone.
-
-Character references are decoded, white space inside a block becomes one
-space, and blocks are joined by one newline.
+A page is a row of tokens: its blocks of text, each told apart by the tags and
+names that enclose it, and these places themselves.  Over all pages of a host,
+each token has an occurrence vector: how often it occurs in each page.  Tokens
+with equal vectors form an equivalence class.  A class is valid if it has
+``CLASS_TOKENS`` tokens or more and occurs in ``CLASS_PAGES`` pages or more and
+in a tenth of the host's.  Valid classes lie inside each other as their places
+do, and together make up the host's template.
+
+The template's text recurs word for word, like menus and notices; what remains
+are the slots that each page fills.  A page's main text is what its slots hold,
+outside furniture such as footers, forms and blocks named for adverts or
+comments, and within the article where the page marks one.
+
+Vectors are summed up as fingerprints, so all pages count and none are gathered:
+a host may hold any share of them.  A class occurs whole in each of its pages,
+so a template has at most ten times as many tokens as a page.
+
+Copies of one article recur as well.  So text inside a marked article counts as
+template only where it is less than half of the article, and headings there
+never do.  A page of which nothing would be left keeps its text.
 """
 
-import json
-import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from html import unescape
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.llm.batches import extended, slices
+from pantry.llm.html_blocks import Block, blocks
 from pantry.sources.tables import read_table
 
-# Pages of a host from which its template is deduced.
-SAMPLE_PAGES = 12
-
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
-    re.S | re.I,
-)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "head", "title", "menu", "dialog", "figure"}
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget|disqus|replies|reply|login|search)(?:$|[\s_-])",
-    re.I,
-)
-CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:[\s_-](?:body|content|text))?(?:$|[\s_-])", re.I
-)
-INLINE_TAGS = {
-    "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
-    "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-PARAGRAPH_ENDS = {
-    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5",
-    "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
-}
-
-
-def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(path, text, in furniture, in a content block) for each block of text, in page order."""
-    stack: list[tuple[str, bool, bool, str]] = []
-    text: list[str] = []
-
-    def state() -> tuple[str, str, bool, bool]:
-        path = "/".join(place for tag, _, _, place in stack if tag not in INLINE_TAGS)
-        return path, " ".join("".join(text).split()), any(f for _, f, _, _ in stack), any(c for _, _, c, _ in stack)
-
-    def close(tag: str) -> None:
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == tag:
-                del stack[k:]
-                return
-
-    for match in TOKEN.finditer(html):
-        _, ending, tag, attributes, words = match.groups()
-        if words is not None:
-            text.append(unescape(words))
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if tag == "br":
-            text.append(" ")
-        elif tag not in INLINE_TAGS:
-            if any(t.strip() for t in text):
-                yield state()
-            text.clear()
-        if ending:
-            close(tag)
-        elif tag not in VOID_TAGS:
-            if tag in PARAGRAPH_ENDS and any(t == "p" for t, *_ in stack):
-                close("p")
-            names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes))
-            content = tag in ("article", "main") or bool(CONTENT_NAMES.search(names))
-            furniture = tag in FURNITURE_TAGS or bool(FURNITURE_NAMES.search(names))
-            # A header inside an article holds its headline.
-            furniture &= not (tag == "header" and any(c for _, _, c, _ in stack))
-            stack.append((tag, furniture, content, f"{tag}.{names}" if names else tag))
-    if any(t.strip() for t in text):
-        yield state()
-
-
-def outline(html: str) -> str:
-    """The places of a page's text in order: how often each occurs, and what the page says of it."""
-    places: dict[str, list] = {}
-    for path, _, furniture, content in blocks(html):
-        places.setdefault(path, [0, furniture, content])[0] += 1
-    return json.dumps(places)
-
-
-def template_of(outlines: list[str]) -> dict[str, bool]:
-    """The slots of a host's template, and whether each holds main text."""
-    pages = [json.loads(o) for o in outlines]
-    classes = defaultdict(list)
-    for path in dict.fromkeys(p for page in pages for p in page):
-        classes[tuple(page.get(path, [0])[0] for page in pages)].append(path)
-    slots = {}
-    for paths in classes.values():
-        orders = [[p for p in page if p in set(paths)] for page in pages]
-        if all(order in ([], paths) for order in orders):
-            slots |= {path: next(page[path] for page in pages if path in page) for path in paths}
-    marked = any(content and not furniture for _, furniture, content in slots.values())
-    return {path: not furniture and (content or not marked) for path, (_, furniture, content) in slots.items()}
-
-
-def main_text(html: str, template: dict[str, bool]) -> str:
-    """The text in a page's content slots."""
-    found = list(blocks(html))
-    marked = any(content and not furniture for _, _, furniture, content in found)
-    return "\n".join(
-        text
-        for path, text, furniture, content in found
-        if template.get(path, not furniture and (content or not marked))
-    )
+CLASS_TOKENS = 3
+CLASS_PAGES = 4
+HOST_SHARE = 0.1
+
+TOKEN_SCHEMA = "host long, token long, is_text boolean, entry long"
+
+
+def text_token(block: Block) -> int:
+    """The token of a text at its place, as a signed 64-bit number."""
+    return int(np.uint64(xxhash.xxh64_intdigest(block.text.encode(), block.place)).astype(np.int64))
+
+
+def page_tokens(html: bytes) -> Iterator[tuple[int, bool, int]]:
+    """(token, is it a text, its entry in the occurrence vector) for each token of a page."""
+    found = list(blocks(html.decode()))
+    places = Counter(int(np.uint64(b.place).astype(np.int64)) for b in found)
+    # The page itself is a token as well, so that hosts can be counted by it.
+    places[0] = 1
+    page = xxhash.xxh64_intdigest(html)
+    for is_text, counts in ((False, places), (True, Counter(map(text_token, found)))):
+        for token, times in counts.items():
+            # Of 32 bits, so that sums over two billion pages fit.
+            yield token, is_text, xxhash.xxh32_intdigest(times.to_bytes(8, "little"), page & 0xFFFFFFFF)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) from at most ``SAMPLE_PAGES`` pages of each host, chosen by a hash of their outline."""
+    """(host, template): the texts of each host's valid classes.  ``host`` is a number."""
 
-    def outlined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "html"):
-            made = pa.array([outline(h.decode()) for h in texts], pa.string())
-            yield pa.RecordBatch.from_pydict({"host": part.column("host"), "outline": made})
-
-    made = pages.select("host", "html").where("host is not null").mapInArrow(outlined, "host string, outline string")
-    # Each task keeps a host's few first outlines before anything is shuffled.
-    part = F.pmod(F.xxhash64("outline"), F.lit(SAMPLE_PAGES))
-    few = made.groupBy("host", part.alias("part")).agg(F.min("outline").alias("outline"))
-    return few.groupBy("host").applyInPandas(
-        lambda pdf: pdf.head(1)[["host"]].assign(template=json.dumps(template_of(sorted(pdf["outline"])))),
-        "host string, template string",
+            hosts = part.column("host").to_pylist()
+            rows = [(host, *token) for host, html in zip(hosts, texts, strict=True) for token in page_tokens(html)]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["host", "token", "is_text", "entry"])
+
+    tokens = pages.select("host", "html").where("host is not null").mapInArrow(listed, TOKEN_SCHEMA)
+    vectors = tokens.groupBy("host", "token", "is_text").agg(F.sum("entry").alias("vector"), F.count("*").alias("pages"))
+    texts = F.collect_list(F.when(F.col("is_text"), F.col("token")))
+    classes = (
+        vectors.where(F.col("pages") >= CLASS_PAGES)
+        .groupBy("host", "vector", "pages")
+        .agg(F.count("*").alias("tokens"), texts.alias("texts"))
     )
+    # The class that holds the page itself occurs in all of the host's pages.
+    hosts = classes.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    valid = (F.col("tokens") >= CLASS_TOKENS) & (F.col("pages") >= HOST_SHARE * F.col("host_pages"))
+    template = F.flatten(F.collect_list("texts")).alias("template")
+    return classes.join(hosts, "host").where(valid).groupBy("host").agg(template)
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """The text in a page's slots."""
+    found = list(blocks(html))
+    marked = any(b.content for b in found)
+    found = [b for b in found if b.content or not marked]
+    if template:
+        slots = [b for b in found if (marked and b.heading) or text_token(b) not in template]
+        kept, whole = (sum(len(b.text) for b in part) for part in (slots, found))
+        if slots and (not marked or 2 * kept > whole):
+            found = slots
+    return "\n".join(b.text for b in found)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with a column ``text``, the main text; one of that name is replaced.
 
     ``pages`` holds url and html.  A NULL page is empty, and a page without
-    main text gets an empty string.  Repeated rows are extracted each.
+    main text gets an empty string.  Pages whose url names no host are judged
+    alone.  Repeated rows are extracted each.
     """
     pages = pages.drop("text")
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
+    name = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     own = {c: f"own {c}" for c in ("host", "template") if c in pages.columns}
-    hosted = pages.withColumnsRenamed(own).withColumn("host", host)
+    hosted = pages.withColumnsRenamed(own).withColumn("host", F.when(name != "", F.xxhash64(name)))
     joined = hosted.join(host_templates(hosted), "host", "left").withColumn("text", F.lit(""))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "html"):
-            templates = part.column("template").to_pylist()
-            done = [main_text(h.decode(), json.loads(t or "{}")) for h, t in zip(texts, templates, strict=True)]
+            templates = part.column("template")
+            done = [main_text(h.decode(), set(templates[k].as_py() or ())) for k, h in enumerate(texts)]
             yield extended(part, text=pa.array(done, pa.string()))
 
     out = joined.mapInArrow(extract, joined.schema).drop("host", "template")
