@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import extended, slices
 from pantry.llm.html_blocks import Block, blocks
+from pantry.sources.storage import materialize
 from pantry.sources.tables import read_table
 
 CLASS_TOKENS = 3
@@ -80,11 +81,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
         .groupBy("host", "vector", "pages")
         .agg(F.count("*").alias("tokens"), texts.alias("texts"))
     )
+    classes = materialize(classes, "page-classes")
     # The class that holds the page itself occurs in all of the host's pages.
     hosts = classes.groupBy("host").agg(F.max("pages").alias("host_pages"))
     valid = (F.col("tokens") >= CLASS_TOKENS) & (F.col("pages") >= HOST_SHARE * F.col("host_pages"))
     template = F.flatten(F.collect_list("texts")).alias("template")
-    return classes.join(hosts, "host").where(valid).groupBy("host").agg(template)
+    # Written, so that Spark knows the size before it joins: few templates go to the pages, not the pages to them.
+    return materialize(classes.join(hosts, "host").where(valid).groupBy("host").agg(template), "page-templates")
 
 
 def main_text(html: str, template: set[int]) -> str:
