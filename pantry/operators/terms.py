@@ -1,18 +1,59 @@
 """Matching the requested ingredient terms in one pass over the recipes.
 
 A term matches a recipe when the term, lower-cased but not trimmed or
-normalised, is a literal substring of the cleaned ingredients.  The table of
-requested terms is small: its distinct terms become one array literal, and each
-row keeps those that its ingredients contain.  No join with the recipes is
-needed, and the same plan serves any number of terms.
+normalised, is a literal substring of the cleaned ingredients.  All terms are
+put into one automaton, which finds every term of a text while it reads the
+text once: 100,000 terms cost a row about as much as 100.
+
+The automaton goes to every task, so its terms are measured first.  Where they
+are larger than ``AUTOMATON_CHARS``, the pieces of each text that are as long
+as some term are joined with the terms instead.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import ahocorasick
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pantry.operators.difficulty import difficulty_label
 
+# Characters of all distinct terms; a character takes up to some 100 bytes of the automaton.
+AUTOMATON_CHARS = 2_000_000
+
+
+def term_finder(needles: DataFrame) -> Column:
+    """The distinct values of ``needle`` that the ingredients contain, as an array; all are sent to the tasks."""
+    terms = [r.needle for r in needles.collect()]
+    automaton = ahocorasick.Automaton()
+    for term in filter(None, terms):
+        automaton.add_word(term, term)
+    automaton.make_automaton()
+    shared = needles.sparkSession.sparkContext.broadcast(automaton)
+    # Every text holds the empty term.
+    everywhere = {""} & set(terms)
+
+    @F.pandas_udf("array<string>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = shared.value.iter if len(shared.value) else lambda text: ()
+        for texts in batches:
+            yield texts.map(lambda text: [] if text is None else list({term for _, term in find(text)} | everywhere))
+
+    return found("ingredients")
+
+
+def term_pieces(needles: DataFrame) -> Column:
+    """The distinct pieces of the ingredients that are as long as some needle, as an array."""
+    lengths = [r.n for r in needles.select(F.length("needle").alias("n")).distinct().collect()]
+
+    def pieces(n: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("ingredients") - n + 1, F.lit(1)))
+        return F.transform(starts, lambda k: F.substr("ingredients", k, n))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(*map(F.lit, lengths)), pieces)))
+
 
 def _match(rows: DataFrame, search_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``rows`` once for each ``needle`` they contain and once with NULL, and the terms with their needle.
@@ -22,10 +63,14 @@ def _match(rows: DataFrame, search_terms: DataFrame) -> tuple[DataFrame, DataFra
     terms = search_terms.where(F.col("term").isNotNull()).select(
         "term_id", "term", F.lower(F.col("term")).alias("needle")
     )
-    needles = F.array(*[F.lit(r.needle) for r in terms.select("needle").distinct().collect()])
-    found = F.filter(needles.cast("array<string>"), lambda needle: F.col("ingredients").contains(needle))
-    row_itself = F.array(F.lit(None).cast("string"))
-    return rows.withColumn("needle", F.explode(F.concat(row_itself, found))), terms
+    needles = terms.select("needle").distinct()
+    size = needles.agg(F.sum(F.length("needle"))).first()[0] or 0
+    if size <= AUTOMATON_CHARS:
+        row_itself = F.array(F.lit(None).cast("string"))
+        found = F.coalesce(term_finder(needles), F.array().cast("array<string>"))
+        return rows.withColumn("needle", F.explode(F.concat(row_itself, found))), terms
+    matched = rows.withColumn("needle", F.explode(term_pieces(needles))).join(needles, "needle")
+    return rows.withColumn("needle", F.lit(None).cast("string")).unionByName(matched), terms
 
 
 def report_per_term(cleaned: DataFrame, search_terms: DataFrame) -> DataFrame:

@@ -50,3 +50,14 @@ def test_term_match_counts(spark):
         assert got[t.term_id][0] == n, t.term
         assert got[t.term_id][1] == pytest.approx(round(100.0 * n / total, 2))
     assert len(got) == search.where(F.col("term").isNotNull()).count()
+
+
+@pytest.mark.parametrize("limit", [terms.AUTOMATON_CHARS, 0])
+def test_terms_inside_each_other(spark, monkeypatch, limit):
+    monkeypatch.setattr(terms, "AUTOMATON_CHARS", limit)
+    texts = ["corned beef, beefsteak", "salt", "", None, "crème \U0001f382", "salt"]
+    cleaned = spark.createDataFrame([(t,) for t in texts], "ingredients string")
+    asked = ["Beef", "beefsteak", "ee", "", "salt", "SALT", "\U0001f382", "è", "salty", "a very long term that no text can hold"]
+    search = spark.createDataFrame(list(enumerate(asked)), "term_id long, term string")
+    got = {r.term_id: r.matches for r in terms.term_match_counts(cleaned, search).collect()}
+    assert got == {i: sum(t is not None and term.lower() in t for t in texts) for i, term in enumerate(asked)}
