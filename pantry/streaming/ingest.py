@@ -14,7 +14,7 @@ A run can extend a summary table with the files it read and the rows it wrote.
 """
 
 import datetime as dt
-import zlib
+import secrets
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +79,21 @@ def first_run_date(batch: DataFrame, batch_id: int, checkpoint: str, run_date: d
     return batch.withColumn("executionDate", F.lit(date))
 
 
-def stream_batch_id(checkpoint: str, batch_id: int) -> int:
+def writer_number(spark: SparkSession, checkpoint: str) -> int:
+    """The random number of the stream that owns ``checkpoint``, saved there by its first run.
+
+    It stays the same however the path is spelled.
+    """
+    saved = f"{checkpoint.rstrip('/')}/writer"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        number = F.lit(secrets.randbits(31)).cast("long").alias("number")
+        spark.range(1).select(number).write.mode("overwrite").parquet(saved)
+    return spark.read.schema("number long").parquet(saved).first()[0]
+
+
+def stream_batch_id(writer: int, batch_id: int) -> int:
     """A partition number of this stream's own: several feeds may write to one table."""
-    return zlib.crc32(checkpoint.rstrip("/").encode()) >> 1 << 32 | batch_id
+    return writer << 32 | batch_id
 
 
 def write_routed_batch(
@@ -98,7 +110,7 @@ def write_routed_batch(
         batch = first_run_date(batch, batch_id, checkpoint, run_date)
     batch.persist()
     try:
-        own_id = stream_batch_id(checkpoint, batch_id)
+        own_id = stream_batch_id(writer_number(batch.sparkSession, checkpoint), batch_id)
         write_recipe_rows(batch.where(F.col("_quarantined")), quarantine, own_id)
         write_recipe_rows(batch.where(~F.col("_quarantined")), validated, own_id)
         if summary:
@@ -154,4 +166,4 @@ def run_ingest(
         idle = spark.range(1).select(
             date.alias("executionDate"), none.alias("files_read"), none.alias("validated_rows"), none.alias("quarantined_rows")
         )
-        write_run_summary(idle, summary, stream_batch_id(checkpoint, IDLE_BATCH))
+        write_run_summary(idle, summary, stream_batch_id(writer_number(spark, checkpoint), IDLE_BATCH))

@@ -75,9 +75,10 @@ def test_ingest_routes_reruns_and_picks_up_new_files(spark):
 def test_replayed_batch_adds_no_rows(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     lines = spark.createDataFrame([(x,) for x in LINES], "line string")
-    for run_date in ("2024-01-01", "2024-01-01", "2024-01-02"):
+    # The same checkpoint, however its path is spelled.
+    for run_date, checkpoint in (("2024-01-01", root), ("2024-01-01", f"file:{root}"), ("2024-01-02", f"{root}/")):
         batch = route_lines(lines, run_date)
-        write_routed_batch(batch, 7, f"{root}/validated", f"{root}/quarantine", f"{root}/ck", run_date)
+        write_routed_batch(batch, 7, f"{root}/validated", f"{root}/quarantine", f"{checkpoint}/ck", run_date)
     rows = _tables(spark, root).collect()
     assert len(rows) == 10
     assert {r.executionDate for r in rows} == {dt.date(2024, 1, 1)}
