@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.difficulty import difficulty_label
+from pantry.sources.storage import materialize
 
 # Class index of each label, in the order the model's outputs use.
 LABELS = ("easy", "medium", "hard")
@@ -35,17 +36,18 @@ def _label_index():
     return F.when(label == LABELS[0], 0.0).when(label == LABELS[1], 1.0).when(label == LABELS[2], 2.0)
 
 
-def fit_difficulty_model(known: DataFrame, num_features: int = 1 << 16, classifier=None) -> PipelineModel:
-    """Fit on cleaned records whose total time is known (not 0); naive Bayes unless told otherwise."""
+def text_features(num_features: int = 1 << 16) -> list:
+    """The stages that turn ``text`` into hashed word counts; they learn nothing."""
+    return [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+    ]
+
+
+def fit_difficulty_model(known: DataFrame) -> PipelineModel:
+    """Fit naive Bayes on cleaned records whose total time is known (not 0)."""
     train = recipe_text(known).withColumn("label", _label_index())
-    chain = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            classifier or NaiveBayes(modelType="multinomial", smoothing=1.0),
-        ]
-    )
-    return chain.fit(train)
+    return Pipeline(stages=[*text_features(), NaiveBayes(modelType="multinomial", smoothing=1.0)]).fit(train)
 
 
 def predict_difficulty(model: PipelineModel, records: DataFrame) -> DataFrame:
@@ -82,21 +84,38 @@ def cross_predictions(known: DataFrame, key: str, folds: int = 5) -> DataFrame:
     by a model fitted on the others.  If these hold no row, the prediction is
     the first label.  Logistic regression is used here: it tells apart the
     middle level, which naive Bayes mostly takes for one of its neighbours.
+
+    Word counts are written once, in place of the texts, and all folds read them.
     """
-    dealt = known.withColumn("difficulty", difficulty_label("totalCookTime")).withColumn(
-        "fold", F.pmod(F.xxhash64(key), F.lit(folds))
+    dealt = recipe_text(known).select(
+        *known.columns, "text", difficulty_label("totalCookTime").alias("difficulty"), _label_index().alias("label"),
+        F.pmod(F.xxhash64(key), F.lit(folds)).alias("fold"),
     )
-    sizes = {r["fold"]: r["count"] for r in dealt.groupBy("fold").count().collect()}
+    counted = PipelineModel(text_features()).transform(dealt).drop("text", "tokens")
+    counted = materialize(counted, "recipe-word-counts")
+    sizes = {r["fold"]: r["count"] for r in counted.groupBy("fold").count().collect()}
+    labels = F.array(*[F.lit(x) for x in LABELS])
     parts = []
     for fold in range(folds):
-        asked = dealt.where(F.col("fold") == fold)
+        asked = counted.where(F.col("fold") == fold)
         if sum(n for other, n in sizes.items() if other != fold):
-            weighed = LogisticRegression(regParam=0.02, maxIter=30)
-            fitted = fit_difficulty_model(dealt.where(F.col("fold") != fold), classifier=weighed)
-            parts.append(predict_difficulty(fitted, asked).withColumnRenamed("predicted_difficulty", "predicted").drop("confidence"))
+            fitted = LogisticRegression(regParam=0.02, maxIter=30).fit(counted.where(F.col("fold") != fold))
+            predicted = F.element_at(labels, F.col("prediction").cast("int") + 1)
+            parts.append(fitted.transform(asked).select(*known.columns, "difficulty", predicted.alias("predicted")))
         else:
-            parts.append(asked.withColumn("predicted", F.lit(LABELS[0])))
-    return reduce(DataFrame.unionByName, parts).drop("fold")
+            parts.append(asked.select(*known.columns, "difficulty", F.lit(LABELS[0]).alias("predicted")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_evaluation(known: DataFrame, key: str, path: str) -> None:
+    """Write ``predictions`` and ``shares`` under ``path``: how each row was judged, and how often rightly.
+
+    ``known`` has the columns of cleaned recipes, and ``key`` names one that
+    rows share which must not be judged by one another.
+    """
+    cross_predictions(known, key).drop("name", "ingredients", "recipeYield", "description").write.parquet(f"{path}/predictions")
+    shares = prediction_shares(known.sparkSession.read.parquet(f"{path}/predictions"))
+    shares.coalesce(1).write.parquet(f"{path}/shares")
 
 
 def prediction_shares(predictions: DataFrame) -> DataFrame:

@@ -137,9 +137,8 @@ def near_duplicate_recipes(spark: SparkSession, data_dir: str, threshold: float
 def recipe_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records grouped by shared normalised url or image, transitively."""
     records = feed(spark, data_dir).select("record_id", "url", "image").distinct()
-    url_key = norm_url("url")
     keys = {
-        "url": F.when(url_key != "", url_key),
+        "url": F.when(~is_blank_url("url") & ~F.col("url").rlike(BLANK_PATTERN), norm_url("url")),
         "image": F.when(~F.col("image").rlike(BLANK_PATTERN) & (F.col("image") != ""), F.col("image")),
     }
     memberships = components.linked_memberships(records, keys)
@@ -163,11 +162,12 @@ def zero_time_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def difficulty_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def difficulty_model_evaluation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every recipe card with a known time, and the difficulty that its text suggests.
 
     No card is judged by a model that saw it or another card of the same url.
-    ``model.prediction_shares`` sums the result up.
+    Both the predictions and the shares of right ones, with what always giving
+    the commonest label would reach, are written under ``path``.
     """
     cards = cleaning.clean_recipes(read_table(spark, data_dir, "recipe_cards"), DEFAULT_RUN_DATE)
     key = F.when(~is_blank_url("url") & ~F.col("url").rlike(BLANK_PATTERN), F.concat(F.lit("url:"), "url"))
@@ -175,7 +175,9 @@ def difficulty_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
         "card_id", "totalCookTime", "name", "ingredients", "recipeYield", "description",
         F.coalesce(key, F.concat(F.lit("card:"), F.col("card_id").cast("string"))).alias("key"),
     )
-    return model.cross_predictions(known, "key").select("card_id", "difficulty", "predicted")
+    path = path or new_work_dir(spark, "difficulty-model")
+    model.write_evaluation(known, "key", path)
+    return spark.read.parquet(f"{path}/predictions").select("card_id", "difficulty", "predicted")
 
 
 def difficulty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

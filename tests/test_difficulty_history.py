@@ -61,10 +61,12 @@ def test_catalogue_of_an_empty_feed_is_empty(spark):
     assert catalogue_by_month(clean_recipes(feed)).count() == 0
 
 
-def test_unseen_cards_are_predicted_well(spark):
-    predictions = jobs.difficulty_model_evaluation(spark, data_dir("sf0.01")).cache()
+def test_unseen_cards_are_predicted_well(spark, tmp_path):
+    predictions = jobs.difficulty_model_evaluation(spark, data_dir("sf0.01"), f"{tmp_path}/model").cache()
     assert predictions.where("predicted is null").count() == 0
-    shares = {r.difficulty: r for r in prediction_shares(predictions).collect()}
+    written = spark.read.parquet(f"{tmp_path}/model/shares").collect()
+    assert sorted(map(str, written)) == sorted(map(str, prediction_shares(predictions).collect()))
+    shares = {r.difficulty: r for r in written}
     commonest = max(r.share_of_rows for level, r in shares.items() if level)
     assert shares[None].share_right >= 0.75 > commonest
 

@@ -162,11 +162,8 @@ def test_identity_clusters_match_union_find(spark, folder):
     feed = spark.read.parquet(f"{data_dir(folder)}/recipe_feed.parquet").select("record_id", "url", "image").collect()
     keys = {}
     for r in feed:
-        if r.url is not None:
-            n = r.url.strip(" ").lower()
-            n = n[:-1] if n.endswith("/") else n
-            if n:
-                keys.setdefault(("url", n), set()).add(r.record_id)
+        if r.url is not None and r.url.strip(" \t\r\n\u00a0"):
+            keys.setdefault(("url", r.url.strip(" ").lower().removesuffix("/")), set()).add(r.record_id)
         if r.image is not None and r.image.strip(" \t\r\n "):
             keys.setdefault(("image", r.image), set()).add(r.record_id)
     want = _union_find({r.record_id for r in feed}, {k: sorted(v) for k, v in keys.items()})
