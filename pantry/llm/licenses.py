@@ -50,11 +50,8 @@ TITLES = {
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -110,6 +107,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     # Points of a BSD licence are numbered or marked.
     full += [(i, re.sub(r"(?m)^\d\.", "*", t)) for i, t in full if i.startswith("BSD")]
     rows = KNOWN_TEXTS + full
+    rows += [(i, f"SPDX-License-Identifier: {i}") for i in sorted({i for i, _ in rows})]
     rows += [(i, f"{title}\n\n{t}") for i, t in rows if "\n\n" in t for title in TITLES.get(i, ())]
     return spark.createDataFrame(rows, "license_id string, text string")
 

@@ -60,3 +60,12 @@ def test_notices_in_the_table(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     marked = {i for i, t in texts.items() if any(line in (n for _, n in licenses.KNOWN_TEXTS) for line in (t or "").split("\n"))}
     assert {r.doc_id for r in declared} == marked != set()
+
+
+def test_identifier_lines_of_all_known_licenses(spark):
+    known = licenses.known_licenses(spark)
+    ids = sorted({r.license_id for r in known.collect()})
+    assert "BSD-3-Clause" in ids and "CC0-1.0" in ids
+    docs = spark.createDataFrame([(k, f"# SPDX-License-Identifier: {i}\ncode") for k, i in enumerate(ids)], "doc_id long, text string")
+    got = {r.doc_id: r.line_licenses for r in licenses.scan_licenses(docs, known).collect()}
+    assert got == {k: [i] for k, i in enumerate(ids)}
