@@ -6,10 +6,11 @@ are words split at ASCII white space, with A-Z in lower case, and one end mark
 for each document.
 
 Exchange clustering assigns the classes.  Words start in classes by their first
-letters.  Then each word moves to the class that makes its neighbours, over the
-whole corpus, the likeliest.  All words move at once: chunks of documents send
-each distinct word with counts of its neighbours' classes to hash buckets, and
-buckets return the word's count and new class.
+letters.  In each sweep, every word moves to the class that makes its
+neighbours, over the whole corpus, the likeliest: chunks of documents send each
+distinct word with counts of its neighbours' classes to hash buckets, and
+buckets return the word's count and new class.  Each sweep starts from the
+classes of the one before; there are ``SWEEPS`` of them.
 
 Words seen once stand in for words never seen.  They form a class of their own,
 whose mass they share evenly with the unknown word, as one more member.
@@ -30,10 +31,13 @@ from pantry.sources.storage import materialize
 from pantry.sources.tables import read_table
 
 CLASSES = 32
+SWEEPS = 2
 END, RARE = 0, 1
 END_HASH = xxhash.xxh64_intdigest(b" ")  # no word holds a space
 # Weight of a class's overall share when it is mixed into what follows another class.
 PRIOR = 5.0
+SENT = "bucket long, chunk_id long, hashes binary, old binary, sizes binary, codes binary, counts binary"
+RETURNED = "chunk_id long, bucket long, seen binary, classes binary, n_words long, n_once long, n_tokens long"
 
 
 class Tokens:
@@ -56,18 +60,11 @@ class Tokens:
         return np.append(END, own[:-1]) * CLASSES + own
 
 
-def _pair_rows(codes: np.ndarray) -> pd.DataFrame:
-    counts = np.bincount(codes, minlength=CLASSES**2)
+def _pair_rows(codes: np.ndarray, times: np.ndarray | None = None) -> pd.DataFrame:
+    counts = np.bincount(codes, times, minlength=CLASSES**2).astype(np.int64)
     return pd.DataFrame({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _first_pairs(pdfs):
-    for pdf in pdfs:
-        for row in pdf.itertuples():
-            tokens = Tokens(unpack(row))
-            yield _pair_rows(tokens.pairs(tokens.classes)[tokens.learn])
-
-
 def pair_matrix(pairs: DataFrame) -> np.ndarray:
     """Counts of (class before, class), from at most CLASSES squared rows."""
     counts = np.zeros(CLASSES**2)
@@ -82,25 +79,50 @@ def transitions(counts: np.ndarray) -> np.ndarray:
     return np.log10((counts + PRIOR * share) / (counts.sum(1, keepdims=True) + PRIOR))
 
 
-def _send(pdfs, buckets: int):
-    """Distinct words with counts of the classes before (0-31) and after (32-63) them."""
+def _word_rows(chunk_id: int, tokens: Tokens, classes: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Distinct words, their classes, and counts of the classes before (0-31) and after (32-63) them."""
+    own = classes[tokens.at]
+    at = tokens.at[tokens.learn]
+    before = np.append(END, own[:-1])[tokens.learn]
+    after = np.append(own[1:], END)[tokens.learn]
+    keys = np.concatenate([at * 2 * CLASSES + before, at * 2 * CLASSES + CLASSES + after])
+    keys, counts = np.unique(keys, return_counts=True)
+    word = keys // (2 * CLASSES)
+    rows = []
+    for bucket, part in bucket_slices(tokens.values, buckets):
+        a, b = np.searchsorted(word, (part.start, part.stop))
+        sizes = np.bincount(word[a:b] - part.start, minlength=part.stop - part.start)
+        codes = (keys[a:b] % (2 * CLASSES)).astype(np.uint8).tobytes()
+        old = classes[part].astype(np.uint8).tobytes()
+        rows.append((bucket, chunk_id, pack_sorted(tokens.values[part]), old, planes(sizes), codes, planes(counts[a:b])))
+    return pd.DataFrame(rows, columns=["bucket", "chunk_id", "hashes", "old", "sizes", "codes", "counts"])
+
+
+def _send_first(pdfs, buckets: int):
     for pdf in pdfs:
         for row in pdf.itertuples():
             tokens = Tokens(unpack(row))
-            own = tokens.classes[tokens.at]
-            at = tokens.at[tokens.learn]
-            before = np.append(END, own[:-1])[tokens.learn]
-            after = np.append(own[1:], END)[tokens.learn]
-            keys = np.concatenate([at * 2 * CLASSES + before, at * 2 * CLASSES + CLASSES + after])
-            keys, counts = np.unique(keys, return_counts=True)
-            word = keys // (2 * CLASSES)
-            rows = []
-            for bucket, part in bucket_slices(tokens.values, buckets):
-                a, b = np.searchsorted(word, (part.start, part.stop))
-                sizes = np.bincount(word[a:b] - part.start, minlength=part.stop - part.start)
-                codes = (keys[a:b] % (2 * CLASSES)).astype(np.uint8).tobytes()
-                rows.append((bucket, row.chunk_id, pack_sorted(tokens.values[part]), planes(sizes), codes, planes(counts[a:b])))
-            yield pd.DataFrame(rows, columns=["bucket", "chunk_id", "hashes", "sizes", "codes", "counts"])
+            yield _word_rows(row.chunk_id, tokens, tokens.classes, buckets)
+
+
+def _classes(back: pd.DataFrame) -> np.ndarray:
+    """The classes that the buckets returned, in the order of a chunk's distinct words."""
+    return np.frombuffer(b"".join(back.sort_values("bucket")["classes"]), np.uint8).astype(np.int64)
+
+
+def _send_again(pdf: pd.DataFrame, back: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    row = next(pdf.itertuples())
+    return _word_rows(row.chunk_id, Tokens(unpack(row)), _classes(back), buckets)
+
+
+def _sent_pairs(pdfs):
+    """Counts of (class before, class), from the words that were sent."""
+    for pdf in pdfs:
+        for row in pdf.itertuples():
+            codes = np.frombuffer(row.codes, np.uint8).astype(np.int64)
+            own = np.repeat(np.frombuffer(row.old, np.uint8), from_planes(row.sizes).astype(np.int64))
+            before = codes < CLASSES
+            yield _pair_rows((codes * CLASSES + own)[before], from_planes(row.counts)[before])
 
 
 def _exchange(pdf: pd.DataFrame, matrix: np.ndarray) -> pd.DataFrame:
@@ -136,7 +158,7 @@ def _count_documents(pdf: pd.DataFrame, back: pd.DataFrame, total: int, words: i
     chunk = unpack(next(pdf.itertuples()))
     tokens, back = Tokens(chunk), back.sort_values("bucket")
     seen = np.concatenate([from_planes(s) for s in back["seen"]]).astype(np.int64)
-    classes = np.frombuffer(b"".join(back["classes"]), np.uint8).astype(np.int64)
+    classes = _classes(back)
     pairs, count = tokens.pairs(classes), seen[tokens.at]
     base = np.log10((count + 1) / (total + words + 1))
     within = np.where(classes[tokens.at] > RARE, np.log10(np.maximum(count, 1)), 0.0)
@@ -162,20 +184,20 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """
     chunks = pack(docs.select("doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn")))
     buckets = bucket_count(chunks)
-    matrix = pair_matrix(chunks.mapInPandas(_first_pairs, "pair long, n long"))
-    sent = chunks.mapInPandas(
-        lambda pdfs: _send(pdfs, buckets),
-        "bucket long, chunk_id long, hashes binary, sizes binary, codes binary, counts binary",
-    )
-    back = materialize(
-        sent.groupBy("bucket").applyInPandas(
-            lambda pdf: _exchange(pdf, matrix),
-            "chunk_id long, bucket long, seen binary, classes binary, n_words long, n_once long, n_tokens long",
-        ),
-        "word-classes",
-    )
+    by_chunk, back = chunks.groupBy("chunk_id"), None
+    for _ in range(SWEEPS):
+        if back is None:
+            sent = chunks.mapInPandas(lambda pdfs: _send_first(pdfs, buckets), SENT)
+        else:
+            again = by_chunk.cogroup(back.groupBy("chunk_id"))
+            sent = again.applyInPandas(lambda pdf, back: _send_again(pdf, back, buckets), SENT)
+        sent = materialize(sent, "class-neighbours")
+        pairs = sent.select("old", "sizes", "codes", "counts").mapInPandas(_sent_pairs, "pair long, n long")
+        matrix = pair_matrix(pairs)
+        moved = sent.drop("old").groupBy("bucket").applyInPandas(lambda pdf: _exchange(pdf, matrix), RETURNED)
+        back = materialize(moved, "word-classes")
     words, once, total = (x or 0 for x in back.agg(F.sum("n_words"), F.sum("n_once"), F.sum("n_tokens")).first())
-    counted = chunks.groupBy("chunk_id").cogroup(back.groupBy("chunk_id")).applyInPandas(
+    counted = by_chunk.cogroup(back.groupBy("chunk_id")).applyInPandas(
         lambda pdf, back: _count_documents(pdf, back, total, words),
         "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, within double, pairs binary",
     )
