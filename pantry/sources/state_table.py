@@ -2,28 +2,33 @@
 
 Rows are spread over hash buckets of the url.  Layout under the table folder:
 
-* ``state/gen=<n>/bucket=<b>``  the current rows of bucket ``b`` as rewritten by
-  merge ``n`` (Parquet);
-* ``seen/v=<n>/bucket=<b>``     the (url, record_id) pairs first counted by
-  merge ``n``;
-* ``manifest/v=<n>``            (bucket, gen): which generation of each bucket
-  is current after merge ``n``; written last, it commits the merge.
-
-A merge reads and rewrites only the buckets its batch touches, and reads only
-those buckets of the seen pairs (partition pruning), so its cost follows the
-batch rather than the whole table.  Readers use the highest committed
-manifest and ignore anything written by a merge that did not commit, so a job
-that fails half-way leaves the table as it was, and the retried merge simply
-rewrites its own folders.
+* ``state/<id>/bucket=<b>``  the current rows of bucket ``b`` as rewritten by one merge;
+* ``seen/<id>/bucket=<b>``   (url, record_id) pairs that are counted already;
+* ``manifest/<version>``     for each bucket the folders that are current, as JSON lines.
+
+A merge reads and rewrites only the buckets that its batch touches.  Its
+manifest appears last and in one step, so a merge that stops half-way leaves the
+table as it was, and a second merge at the same time raises ``VersionConflict``.
+
+Each merge adds the pairs that are new.  Once a bucket has ``SEEN_FOLDERS``
+folders of them, the next merge writes them anew as one.  When buckets hold more
+than ``BUCKET_URLS`` urls on average, the next merge deals all rows to twice as
+many (or more).  So neither the files of a bucket nor the work of a task grows
+with the number of earlier merges.  Folders are never changed or deleted:
+earlier versions stay readable.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pantry.operators.current import STATE_COLUMNS, merge_current_state, new_record_pairs
 from pantry.operators.versions import keyed
-from pantry.sources.storage import path_exists
+from pantry.sources.archive import VersionConflict
+from pantry.sources.storage import last_version, publish
 
 STATE_SCHEMA = T.StructType(
     [
@@ -37,99 +42,95 @@ STATE_SCHEMA = T.StructType(
         T.StructField("versions", T.LongType(), True),
     ]
 )
-SEEN_SCHEMA = "url string, record_id long, v long, bucket int"
-MANIFEST_SCHEMA = "bucket int, gen long, buckets int, v long"
+PAIR_SCHEMA = "url string, record_id long"
+ENTRY_SCHEMA = "bucket int, buckets int, state string, urls long, seen array<string>"
+SEEN_FOLDERS = 8
+BUCKET_URLS = 1_000_000
 
 
 class CurrentStateTable:
-    """Current-state recipe table keyed by url, with idempotent merges."""
+    """Current-state recipe table keyed by url, with idempotent merges.
+
+    ``buckets`` counts for a new table only; an existing one keeps its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = self._stored_buckets() or int(buckets)
+        entries = self._entries(self.committed_version())
+        self.buckets = entries[0].buckets if entries else int(buckets)
 
-    def _stored_buckets(self) -> int | None:
-        """The bucket count that an existing table was made with; it never changes."""
-        manifest = f"{self.path}/manifest"
-        if not path_exists(self.spark, manifest):
-            return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).agg(F.max("buckets")).first()[0]
-
-    def bucket_of(self, url: str = "url"):
-        return F.pmod(F.xxhash64(F.col(url)), F.lit(self.buckets)).cast("int")
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/manifest/{version:012d}"
 
     def committed_version(self) -> int:
         """Highest committed merge number, 0 for an empty table."""
-        manifest = f"{self.path}/manifest"
-        if not path_exists(self.spark, manifest):
-            return 0
-        row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).agg(F.max("v")).first()
-        return int(row[0] or 0)
+        return last_version(self.spark, self._manifest)
+
+    def _entries(self, version: int) -> list[Row]:
+        """One row for each bucket that holds any url."""
+        return self.spark.read.schema(ENTRY_SCHEMA).json(self._manifest(version)).collect() if version else []
 
     def _generations(self, version: int) -> dict:
-        """bucket -> generation after merge ``version`` (at most ``buckets`` rows)."""
-        if version == 0:
-            return {}
-        rows = (
-            self.spark.read.schema(MANIFEST_SCHEMA)
-            .parquet(f"{self.path}/manifest")
-            .where(F.col("v") == version)
-            .collect()
-        )
-        return {r.bucket: r.gen for r in rows}
-
-    def _state(self, generations: dict) -> DataFrame:
-        paths = [f"{self.path}/state/gen={g}/bucket={b}" for b, g in sorted(generations.items())]
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+        """bucket -> folder of its rows after merge ``version``."""
+        return {e.bucket: e.state for e in self._entries(version)}
+
+    def _stored(self, schema, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _state(self, entries: list[Row]) -> DataFrame:
+        return self._stored(STATE_SCHEMA, [f"{self.path}/state/{e.state}/bucket={e.bucket}" for e in entries])
+
+    def _seen(self, entries: list[Row]) -> DataFrame:
+        return self._stored(PAIR_SCHEMA, [f"{self.path}/seen/{s}/bucket={e.bucket}" for e in entries for s in e.seen])
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.committed_version() if version is None else version
-        return self._state(self._generations(v))
-
-    def _seen(self, version: int, touched) -> DataFrame:
-        empty = self.spark.createDataFrame([], "url string, record_id long")
-        if version == 0 or not path_exists(self.spark, f"{self.path}/seen"):
-            return empty
-        seen = self.spark.read.schema(SEEN_SCHEMA).parquet(f"{self.path}/seen")
-        return seen.where((F.col("v") <= version) & F.col("bucket").isin(touched)).select(
-            "url", "record_id"
-        )
+        return self._state(self._entries(self.committed_version() if version is None else version))
 
     def merge(self, batch: DataFrame) -> int:
         """Merge cleaned rows (with url and arrived_at); return the new version."""
         current = self.committed_version()
-        generations = self._generations(current)
-        rows = keyed(batch).withColumn("bucket", self.bucket_of()).persist()
+        entries = self._entries(current)
+        self.buckets = entries[0].buckets if entries else self.buckets
+        rows = keyed(batch).persist()
         try:
-            return self._merge(rows, current, generations)
+            return self._merge(rows, current, entries)
         finally:
             rows.unpersist()
 
-    def _merge(self, rows: DataFrame, current: int, generations: dict) -> int:
-        touched = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
+    def _merge(self, rows: DataFrame, current: int, entries: list[Row]) -> int:
+        buckets = self.buckets
+        while sum(e.urls for e in entries) > buckets * BUCKET_URLS:
+            buckets *= 2
+        bucket = F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
+        touched = {r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()}
         if not touched:
             return current
-        new_version = current + 1
-        pairs_path = f"{self.path}/seen/v={new_version}"
-        new_pairs = new_record_pairs(rows, self._seen(current, touched)).withColumn(
-            "bucket", self.bucket_of()
-        )
-        new_pairs.write.mode("overwrite").partitionBy("bucket").parquet(pairs_path)
-        written_pairs = self.spark.read.schema("url string, record_id long").parquet(pairs_path)
-        old = self._state({b: g for b, g in generations.items() if b in set(touched)})
-        state = merge_current_state(old, rows.drop("bucket"), written_pairs)
-        # State has one row per url, so no bucket is skewed: one task per
-        # bucket writes one file per bucket.
-        bucketed = state.select(*STATE_COLUMNS).withColumn("bucket", self.bucket_of())
-        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.path}/state/gen={new_version}"
-        )
-        generations.update({b: new_version for b in touched})
-        manifest = self.spark.createDataFrame(
-            [(b, g, self.buckets) for b, g in sorted(generations.items())], "bucket int, gen long, buckets int"
-        )
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={new_version}")
-        return new_version
+        dealt_anew = buckets > self.buckets
+        old = [e for e in entries if dealt_anew or e.bucket in touched]
+        folded = [e for e in old if dealt_anew or len(e.seen) >= SEEN_FOLDERS]
+        folder = uuid.uuid4().hex
+
+        new_pairs = new_record_pairs(rows, self._seen(old)).withColumn("added", F.lit(True))
+        pairs = new_pairs.unionByName(self._seen(folded).withColumn("added", F.lit(False)))
+        seen = self._write(pairs, f"seen/{folder}", bucket)
+        written = self._stored(f"{PAIR_SCHEMA}, added boolean", [f"{self.path}/seen/{folder}"])
+        state = merge_current_state(self._state(old), rows, written.where("added").drop("added"))
+        urls = self._write(state.select(*STATE_COLUMNS), f"state/{folder}", bucket)
+
+        earlier = {e.bucket: e.seen for e in old if e not in folded}
+        lines = [e.asDict() for e in entries if e not in old] + [
+            {"bucket": b, "buckets": buckets, "state": folder, "urls": n, "seen": earlier.get(b, []) + [folder] * (b in seen)}
+            for b, n in sorted(urls.items())
+        ]
+        if not publish(self.spark, "".join(json.dumps(e) + "\n" for e in lines), self._manifest(current + 1)):
+            raise VersionConflict(f"another merge has committed version {current + 1}")
+        self.buckets = buckets
+        return current + 1
+
+    def _write(self, rows: DataFrame, folder: str, bucket: Column) -> dict[int, int]:
+        """Write rows by bucket, a large one in several tasks; returns how many each bucket has."""
+        path = f"{self.path}/{folder}"
+        rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+        counts = self.spark.read.schema("bucket int").option("basePath", path).parquet(path).groupBy("bucket").count()
+        return {r.bucket: r["count"] for r in counts.collect()}

@@ -8,6 +8,7 @@ folder of its own; on a cluster the setting is required.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,17 @@ def publish(spark: SparkSession, text: str, path: str) -> bool:
     return True
 
 
+def last_version(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The highest number whose file exists, 0 if there is none; numbers start at 1 and have no gaps."""
+    low, high = 0, 1
+    while path_exists(spark, path_of(high)):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if path_exists(spark, path_of(middle)) else (low, middle)
+    return low
+
+
 def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
     """How many data files Spark has written to a folder, and their bytes."""
     pattern, fs = _file_system(spark, f"{folder}/part-*")

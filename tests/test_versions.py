@@ -10,6 +10,8 @@ from pantry.operators import components, current, similarity, versions
 from pantry.operators.cleaning import clean_recipes
 from pantry.operators.sequencing import number_within_key
 from pantry.plans import versions as version_jobs
+from pantry.sources import state_table
+from pantry.sources.archive import VersionConflict
 from pantry.sources.state_table import CurrentStateTable
 from pantry.sources.storage import new_work_dir
 from tests.conftest import data_dir
@@ -219,3 +221,28 @@ def test_a_reopened_state_table_keeps_its_buckets(spark):
     reopened.merge(state)
     assert reopened.buckets == 8
     assert CurrentStateTable(spark, path).read().count() == urls == reopened.read().select("url").distinct().count()
+
+
+def test_a_state_table_grows_with_its_urls_and_merges(spark, monkeypatch):
+    """Many small merges: few folders of seen pairs for each bucket, and more buckets for more urls."""
+    monkeypatch.setattr(state_table, "SEEN_FOLDERS", 2)
+    monkeypatch.setattr(state_table, "BUCKET_URLS", 20)
+    cleaned = _cleaned(spark, "sf0.001").where("url is not null").cache()
+    table = CurrentStateTable(spark, new_work_dir(spark, "test-growth"), buckets=2)
+    for part in (0, 1, 2, 3, 4, 1):
+        version = table.merge(cleaned.where(F.pmod(F.col("record_id"), F.lit(5)) == part))
+        assert all(len(e.seen) <= 2 for e in table._entries(version))
+    urls = {r.url: r for r in table.read().collect()}
+    assert version == 6 and table.buckets * 20 >= len(urls) > table.buckets * 10
+    direct = current.current_state(cleaned).select(*current.STATE_COLUMNS).collect()
+    assert {tuple(r) for r in urls.values()} == {tuple(r) for r in direct}
+    assert 0 < table.read(version=1).count() < len(urls)
+
+
+def test_a_merge_beside_another_one_is_refused(spark):
+    cleaned = _cleaned(spark, "sf0.001").where("url is not null").limit(20).cache()
+    table = CurrentStateTable(spark, new_work_dir(spark, "test-conflict"), buckets=2)
+    table.merge(cleaned)
+    with pytest.raises(VersionConflict):
+        table._merge(cleaned, 0, [])
+    assert table.committed_version() == 1
