@@ -18,6 +18,7 @@ whose mass they share evenly with the unknown word, as one more member.
 
 import json
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -60,8 +61,11 @@ class Tokens:
         return np.append(END, own[:-1]) * CLASSES + own
 
 
-def _pair_rows(codes: np.ndarray, times: np.ndarray | None = None) -> pd.DataFrame:
-    counts = np.bincount(codes, times, minlength=CLASSES**2).astype(np.int64)
+def _pair_rows(parts: Iterable[tuple[np.ndarray, np.ndarray | None]]) -> pd.DataFrame:
+    """One row for each pair that occurs in any of the parts (pairs, and how often each counts)."""
+    counts = np.zeros(CLASSES**2, np.int64)
+    for codes, times in parts:
+        counts += np.bincount(codes, times, minlength=CLASSES**2).astype(np.int64)
     return pd.DataFrame({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
@@ -115,14 +119,16 @@ def _send_again(pdf: pd.DataFrame, back: pd.DataFrame, buckets: int) -> pd.DataF
     return _word_rows(row.chunk_id, Tokens(unpack(row)), _classes(back), buckets)
 
 
+def _pairs_of(row) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(row.codes, np.uint8).astype(np.int64)
+    own = np.repeat(np.frombuffer(row.old, np.uint8), from_planes(row.sizes).astype(np.int64))
+    before = codes < CLASSES
+    return (codes * CLASSES + own)[before], from_planes(row.counts)[before]
+
+
 def _sent_pairs(pdfs):
-    """Counts of (class before, class), from the words that were sent."""
-    for pdf in pdfs:
-        for row in pdf.itertuples():
-            codes = np.frombuffer(row.codes, np.uint8).astype(np.int64)
-            own = np.repeat(np.frombuffer(row.old, np.uint8), from_planes(row.sizes).astype(np.int64))
-            before = codes < CLASSES
-            yield _pair_rows((codes * CLASSES + own)[before], from_planes(row.counts)[before])
+    """A task's counts of (class before, class), from the words that were sent."""
+    yield _pair_rows(_pairs_of(row) for pdf in pdfs for row in pdf.itertuples())
 
 
 def _exchange(pdf: pd.DataFrame, matrix: np.ndarray) -> pd.DataFrame:
@@ -204,8 +210,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     counted = materialize(counted, "class-pairs")
 
     def learned_pairs(pdfs):
-        for pdf in pdfs:
-            yield _pair_rows(np.frombuffer(b"".join(pdf["pairs"]), "<u2"))
+        yield _pair_rows((np.frombuffer(b"".join(pdf["pairs"]), "<u2"), None) for pdf in pdfs)
 
     matrix = pair_matrix(counted.where("learn").select("pairs").mapInPandas(learned_pairs, "pair long, n long"))
     spread = -np.log10(np.maximum(matrix.sum(0), 1))
