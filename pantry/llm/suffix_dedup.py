@@ -5,12 +5,12 @@ bytes that also starts anywhere else (in another document or elsewhere in the
 same one, overlaps included) is removed, the first copy too.  Matches never
 cross documents and are judged on the input.
 
-Suffixes are compared by their first ``width`` bytes and sorted one bucket at a
-time.  Long ties are settled beforehand by a sample: suffixes at the positions
-of a difference cover are ranked first, and only suffixes near a tied sample
-suffix go to a bucket at all.  So memory depends on the bucket, not the corpus.
-Within a bucket, suffixes are ordered by a hash of these bytes: equal ones
-still lie side by side, and 8 bytes travel in place of 400.
+No suffix array is built.  To sort suffixes of the whole corpus by their text, each
+would have to carry that text, or the ranks of the cover positions in it, to its
+bucket: many times the size of the input.  Only equality matters here, so
+``repeats`` looks for anchors at the positions of a difference cover that occur
+more than once, and then compares the strings around them by 64-bit hashes, one
+hash bucket at a time.  Memory depends on the bucket, not the corpus.
 
 A NULL text is empty.  Repeated rows are documents of their own.
 """
