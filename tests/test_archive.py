@@ -151,7 +151,10 @@ def test_merging_closed_dates(spark, root, monkeypatch):
     with pytest.raises(Stopped):
         StoppingArchive(spark, f"{root}/archive", "commit").merge_closed_dates()
     assert names(archive) == before and archive.latest() == version
-    assert len(archive.merge_closed_dates()) == 2
+    closed = {e.table for e in archive.entries() if e.run_date.day == 1}
+    assert closed == {"validated", "files", "figures"}
+    assert len(archive.merge_closed_dates()) == len(closed)
+    assert sorted(e.table for e in archive.entries() if e.run_date.day == 1) == sorted(closed)
     assert files()["validated", 1] == files()["files", 1] == 1 and files()["validated", 2] == open_date
     assert names(archive) == names(archive, version=version) == before
     assert archive.merge_closed_dates() == []
