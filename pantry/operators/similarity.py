@@ -63,25 +63,42 @@ def _signature_udf(n: int):
     return signature
 
 
-def _bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(set_id, band, bucket) for every band of every set.
+def _signed(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """The sets with a number, a sketch and one bucket for every band.
 
     Each token is hashed once on the JVM; the ``bands * rows`` min-hash
     functions are random linear permutations of that hash modulo a prime,
     evaluated for a whole set at once with numpy in Arrow batches.  A band's
-    bucket is the hash of its ``rows`` min-hashes.
+    bucket is the hash of its place and its ``rows`` min-hashes.  The sketch
+    has the bit ``hash % 64`` of every token set.
     """
     ship_package()
     base = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(_PRIME)))
     signature = _signature_udf(bands * rows)(base)
-    signed = sets.select("set_id", signature.alias("sig"))
-    band_keys = F.array(
-        *[
-            F.struct(F.lit(i).alias("band"), F.xxhash64(F.slice("sig", i * rows + 1, rows)).alias("bucket"))
-            for i in range(bands)
-        ]
+    sketch = F.expr("aggregate(tokens, 0L, (bits, t) -> bits | shiftleft(1L, CAST(pmod(xxhash64(t), 64L) AS INT)))")
+    buckets = F.array(*[F.xxhash64(F.lit(i), F.slice("sig", i * rows + 1, rows)) for i in range(bands)])
+    return (
+        sets.withColumn("number", F.monotonically_increasing_id())
+        .withColumn("sig", signature)
+        .select("number", "set_id", "tokens", F.size("tokens").alias("size"), sketch.alias("sketch"), buckets.alias("buckets"))
     )
-    return signed.select("set_id", F.inline(band_keys))
+
+
+def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) numbers of sets that share a bucket and may reach the threshold.
+
+    Short lists of common words share many buckets, so their pairs grow much
+    faster than the recipes.  Nearly all are told apart by their sketches
+    inside the join and never leave it: every bit in which two sketches differ
+    is a token that only one set has, and at a Jaccard index J such tokens are
+    (1 - J) / (1 + J) of both sizes together.
+    """
+    banded = signed.select("number", "size", "sketch", F.explode("buckets").alias("bucket"))
+    left, right = banded.alias("l"), banded.alias("r")
+    differing = F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch")))
+    allowed = (F.col("l.size") + F.col("r.size")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(1e-6)
+    near = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.number") < F.col("r.number")) & (differing <= allowed)
+    return left.join(right, near).select(F.col("l.number").alias("a"), F.col("r.number").alias("b")).distinct()
 
 
 def jaccard(a, b):
@@ -112,18 +129,14 @@ def near_duplicate_recipes(
     # it once so the current state is not recomputed for each use.
     members = materialize(token_sets(current), "token-sets")
     sets = members.select("set_id", "tokens").dropDuplicates(["set_id"])
-    banded = materialize(_bands(sets, bands, rows), "minhash-bands")
-    left = banded.select("band", "bucket", F.col("set_id").alias("a"))
-    right = banded.select("band", "bucket", F.col("set_id").alias("b"))
-    candidates = (
-        left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    )
-    tok_a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("ta"))
-    tok_b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tb"))
+    signed = materialize(_signed(sets, bands, rows), "minhash-sets")
+    set_a = signed.select(F.col("number").alias("a"), F.col("set_id").alias("id_a"), F.col("tokens").alias("ta"))
+    set_b = signed.select(F.col("number").alias("b"), F.col("set_id").alias("id_b"), F.col("tokens").alias("tb"))
     scored = (
-        candidates.join(tok_a, "a")
-        .join(tok_b, "b")
-        .select("a", "b", jaccard(F.col("ta"), F.col("tb")).alias("jaccard"))
+        _candidates(signed, float(threshold))
+        .join(set_a, "a")
+        .join(set_b, "b")
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), jaccard(F.col("ta"), F.col("tb")).alias("jaccard"))
         .where(F.col("jaccard") >= F.lit(float(threshold)))
     )
     urls_a = members.select(F.col("set_id").alias("a"), F.col("url").alias("u"))

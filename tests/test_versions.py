@@ -140,6 +140,18 @@ def test_identical_sets_are_paired(spark):
     assert got == {("u1", "u3"): 1.0, ("u1", "u4"): 0.8, ("u3", "u4"): 0.8}
 
 
+def test_sets_that_only_share_some_words_are_no_candidates(spark):
+    # Made-up lists: one alike pair, and many that share two common words and so every bucket of "salt" or "oil".
+    words = [["salt", "oil", f"a{i}", f"b{i}", f"c{i}", f"d{i}"] for i in range(40)]
+    alike = [f"w{i}" for i in range(10)]
+    rows = [(str(i), tokens) for i, tokens in enumerate([alike, alike[1:], *words])]
+    signed = similarity._signed(spark.createDataFrame(rows, "set_id string, tokens array<string>"), 30, 1).cache()
+    names = {r.number: r.set_id for r in signed.select("number", "set_id").collect()}
+    found = {frozenset((names[r.a], names[r.b])) for r in similarity._candidates(signed, 0.8).collect()}
+    assert frozenset(("0", "1")) in found
+    assert len(found) < 20
+
+
 def _union_find(records, keys):
     parent = {r: r for r in records}
 
