@@ -14,15 +14,19 @@ from pantry.sources.storage import path_exists
 from pantry.streaming.ingest import NO_AGE_LIMIT
 
 
-def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Recipe feed rows from new Parquet files under ``source``, oldest first."""
-    return (
+def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Recipe feed rows from new Parquet files under ``source``, oldest first.
+
+    With ``None`` a micro-batch takes every new file, so their order doesn't matter.
+    """
+    reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", NO_AGE_LIMIT)
-        .parquet(source)
     )
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(source)
 
 
 def run_to_end(writer, checkpoint: str) -> None:
