@@ -70,7 +70,7 @@ def _signed(sets: DataFrame, bands: int, rows: int) -> DataFrame:
     functions are random linear permutations of that hash modulo a prime,
     evaluated for a whole set at once with numpy in Arrow batches.  A band's
     bucket is the hash of its place and its ``rows`` min-hashes.  The sketch
-    has the bit ``hash % 64`` of every token set.
+    has bit ``hash % 64`` set for every token.
     """
     ship_package()
     base = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(_PRIME)))
