@@ -17,7 +17,8 @@ from pantry.sources.storage import materialize
 
 
 def _shuffle_width(spark) -> int:
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    # Without a default of its own, an unset value reads as Spark's; a default that is no number is refused.
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
     return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
 
 

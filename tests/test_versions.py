@@ -22,6 +22,24 @@ def _cleaned(spark, folder):
     return clean_recipes(feed, "2022-01-01")
 
 
+@pytest.fixture
+def three_versions(spark, tmp_path):
+    """A made-up recipe in three versions, in a session that sets no number of shuffle partitions."""
+    rows = [(i, f"2020-01-0{i}", f"PT{i * 20}M", "PT0M", f"Soup {i // 2}", "http://x/soup") for i in (1, 2, 3)]
+    feed = spark.createDataFrame(rows, "record_id long, day string, cookTime string, prepTime string, name string, url string")
+    rest = [F.lit(None).cast("string").alias(c) for c in ("datePublished", "description", "image", "ingredients", "recipeYield")]
+    feed.select("*", F.col("day").cast("timestamp_ntz").alias("arrived_at"), *rest).write.parquet(f"{tmp_path}/recipe_feed.parquet")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    yield str(tmp_path)
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_changed_fields_with_default_settings(spark, three_versions):
+    got = version_jobs.changed_fields(spark, three_versions).collect()
+    assert {r.version: r.changed for r in got} == {2: ["cookTime", "name"], 3: ["cookTime"]}
+
+
 def test_numbering_splits_a_hot_key(spark):
     # One key holds most rows; numbering must still follow the order exactly.
     rows = [("hot", i, 1000 - i) for i in range(600)] + [(f"k{i % 7}", i, i) for i in range(70)]
