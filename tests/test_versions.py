@@ -40,6 +40,11 @@ def test_changed_fields_with_default_settings(spark, three_versions):
     assert {r.version: r.changed for r in got} == {2: ["cookTime", "name"], 3: ["cookTime"]}
 
 
+def test_difficulty_transitions_with_default_settings(spark, three_versions):
+    got = version_jobs.difficulty_transitions(spark, three_versions).collect()
+    assert sum(r.changes for r in got) == 2
+
+
 def test_numbering_splits_a_hot_key(spark):
     # One key holds most rows; numbering must still follow the order exactly.
     rows = [("hot", i, 1000 - i) for i in range(600)] + [(f"k{i % 7}", i, i) for i in range(70)]
