@@ -45,6 +45,11 @@ def test_difficulty_transitions_with_default_settings(spark, three_versions):
     assert sum(r.changes for r in got) == 2
 
 
+def test_change_history_with_default_settings(spark, three_versions):
+    got = version_jobs.recipe_change_history(spark, three_versions, dt.datetime(2020, 1, 3)).collect()
+    assert {r.version: (r.record_id, r.is_current) for r in got} == {1: (1, False), 2: (2, False), 3: (3, True)}
+
+
 def test_numbering_splits_a_hot_key(spark):
     # One key holds most rows; numbering must still follow the order exactly.
     rows = [("hot", i, 1000 - i) for i in range(600)] + [(f"k{i % 7}", i, i) for i in range(70)]
