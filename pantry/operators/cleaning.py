@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions import clean_text, duration_minutes, published_date
+from pantry.functions import duration_minutes, published_date
+from pantry.functions.text import decoded_or_null, squeezed_lower
 from pantry.schema import DURATION_FIELDS, TEXT_FIELDS
 
 
@@ -29,10 +30,10 @@ def clean_recipes(raw: DataFrame, run_date: dt.date | str | None = None) -> Data
     """
     cleaned = {c: duration_minutes(c) for c in DURATION_FIELDS}
     cleaned["datePublished"] = published_date("datePublished")
-    cleaned.update({c: clean_text(c) for c in TEXT_FIELDS})
+    cleaned.update({c: decoded_or_null(c) for c in TEXT_FIELDS})
     for c in ("image", "url"):
         cleaned[c] = F.nullif(F.col(c).cast("string"), F.lit(""))
-    out = raw.withColumns(cleaned)
+    out = raw.withColumns({c: squeezed_lower(c) for c in TEXT_FIELDS}).withColumns(cleaned)
     return out.withColumns(
         {
             "totalCookTime": F.col("cookTime") + F.col("prepTime"),

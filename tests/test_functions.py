@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantry.functions import clean_text, duration_minutes, is_iso_duration, published_date
+from pantry.operators.cleaning import clean_recipes
 from pantry.operators.difficulty import difficulty_label
-from pantry.schema import TEXT_FIELDS
+from pantry.schema import RAW_FIELDS, TEXT_FIELDS
 from tests import brute
 from tests.conftest import data_dir
 
@@ -114,3 +115,11 @@ def test_single_evaluation_cleaning_is_the_same_function(spark):
     feed = spark.read.parquet(f"{data_dir('odd')}/recipe_feed.parquet")
     rows = feed.select(clean_text("ingredients").alias("a"), clean_text_once("ingredients").alias("b")).collect()
     assert rows and all(r.a == r.b for r in rows)
+
+
+def test_cleaning_squeezes_each_text_once(spark):
+    raw = spark.range(2).select(*[F.concat(F.lit("Salt  &amp; "), F.col("id").cast("string")).alias(c) for c in RAW_FIELDS])
+    cleaned = clean_recipes(raw, "2022-01-01")
+    assert [r.name for r in cleaned.collect()] == ["salt& 0", "salt& 1"]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(TEXT_FIELDS)
